@@ -231,7 +231,7 @@ def full_reading_counts(status: DataFrame, size: str = "2 seconds") -> DataFrame
 
 def full_stations_per_window(status: DataFrame, size: str = "2 seconds") -> DataFrame:
     """Distinct stations with a full reading per tumbling event-time window."""
-    return (status.where(is_full()).groupBy(_window_cols(size).alias("w"), "station_id").agg()
+    return (status.where(is_full()).select(_window_cols(size).alias("w"), "station_id").distinct()
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "station_id"))
 
