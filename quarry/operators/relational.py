@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 def rows_matching_aggregate(df: DataFrame, col: str, agg: Column, op: str = "==") -> DataFrame:
     """Rows whose ``col`` compares with a global aggregate of the same frame.
 
-    The aggregate is a one-row frame joined by an equi- or range condition, so the plan
-    stays lazy (no driver round trip) and the one-row side is broadcast: its size is one
-    row whatever the input size.
+    The aggregate is a scalar subquery: Spark computes it once (partial aggregates per
+    task, then one merge) and uses the value as a constant in the filter, so the main
+    side is neither joined nor shuffled and no value passes through Python.
     """
-    target = df.agg(agg.alias("__target"))
+    target = df.agg(agg).scalar()
     cond = {
-        "==": F.col(col) == F.col("__target"),
-        ">": F.col(col) > F.col("__target"),
-        ">=": F.col(col) >= F.col("__target"),
-        "<": F.col(col) < F.col("__target"),
+        "==": F.col(col) == target,
+        ">": F.col(col) > target,
+        ">=": F.col(col) >= target,
+        "<": F.col(col) < target,
     }[op]
-    return df.join(F.broadcast(target), cond, "inner").drop("__target")
+    return df.where(cond)
 
 
 def cogroup_lists(left: DataFrame, right: DataFrame, key: str, left_value: str,

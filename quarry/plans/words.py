@@ -28,13 +28,12 @@ def near_max_words(words: DataFrame, prefix: str = DEFAULT_PREFIX,
                    ratio: float = 0.8) -> DataFrame:
     """Prefix rows whose frequency is above ``ratio`` times the prefix maximum.
 
-    The maximum is a one-row aggregate joined back (broadcast: always one row), so the
-    job stays one lazy plan with no value passed through the driver.
+    The maximum is a scalar subquery, evaluated once and used as a constant in the
+    filter, so the job stays one lazy plan without a join.
     """
     selected = prefix_words(words, prefix).select("word", "freq")
-    top = selected.agg(F.max("freq").alias("__max"))
-    return (selected.join(F.broadcast(top), F.col("freq") > F.col("__max") * ratio, "inner")
-            .select("word", "freq"))
+    top = selected.agg(F.max("freq")).scalar()
+    return selected.where(F.col("freq") > top * ratio)
 
 
 def frequency_histogram(words: DataFrame, width: int = 100, last: int = 5) -> DataFrame:
