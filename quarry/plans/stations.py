@@ -22,6 +22,7 @@ from quarry.operators.graph import connected_components
 from quarry.operators.relational import all_match, best_per_key
 from quarry.sources.sinks import write_csv, write_single_text_file, write_table, write_text
 from quarry.sources.tables import read_table
+from quarry.sql import register_sql_function, sql_over_views
 
 
 # ---------------------------------------------------------------- readings
@@ -128,11 +129,10 @@ def critical_timeslots_sql(spark: SparkSession, status: DataFrame, stations: Dat
     """The critical-timeslots job as SQL over the named views ``readings`` and
     ``stations``, with the SQL function ``full_status`` and ``:threshold`` bound as a
     query parameter. The SQL function is inlined by the optimizer, so no Python runs."""
-    status.createOrReplaceTempView("readings")
-    stations.createOrReplaceTempView("stations")
-    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION full_status(free_slots INT) "
-              "RETURNS INT RETURN CASE WHEN free_slots = 0 THEN 1 ELSE 0 END")
-    return spark.sql(CRITICAL_TIMESLOTS_SQL_FILE.read_text(), args={"threshold": threshold})
+    register_sql_function(spark, "full_status", "free_slots INT", "INT",
+                          "CASE WHEN free_slots = 0 THEN 1 ELSE 0 END")
+    return sql_over_views(spark, CRITICAL_TIMESLOTS_SQL_FILE.read_text(),
+                          {"readings": status, "stations": stations}, {"threshold": threshold})
 
 
 # ---------------------------------------------------------------- neighbourhoods

@@ -33,6 +33,16 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str,
     return reader.csv(path)
 
 
+def read_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Headed delimited files with column types inferred from the data.
+
+    Inference reads the input an extra time and may change types between runs; prefer
+    a declared schema for scheduled jobs.
+    """
+    return (spark.read.option("sep", sep).option("header", True)
+            .option("inferSchema", True).csv(path))
+
+
 # Column layout of review exports: header names in file order, with our column names.
 REVIEW_CSV_COLUMNS = [
     ("Id", "id", T.LongType()),

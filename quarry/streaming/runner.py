@@ -48,6 +48,14 @@ def run_append(stream: DataFrame, output: str, checkpoint: str, fmt: str = "parq
     return _finish(_with_trigger(writer, trigger).start(), trigger, timeout)
 
 
+def run_console(stream: DataFrame, num_rows: int = 10, output_mode: str = "append",
+                trigger: dict | None = None, timeout: float | None = None) -> StreamingQuery:
+    """Print the first ``num_rows`` rows of every micro-batch (for watching a stream)."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode)
+              .option("numRows", num_rows).option("truncate", False))
+    return _finish(_with_trigger(writer, trigger).start(), trigger, timeout)
+
+
 def write_batch_folder(df: DataFrame, table: str, batch_id: int) -> None:
     """Write (or rewrite) the folder of one micro-batch inside a batch-partitioned table."""
     df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")

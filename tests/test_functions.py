@@ -67,3 +67,19 @@ def test_client_address(spark):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r[0] for r in df.select(client_address("line")).collect()]
     assert got == ["10.0.0.1", "2001:db8::1", "no dash here", ""]
+
+
+def test_subtract_rows_keeps_duplicates_of_the_rest(spark):
+    from quarry.operators.relational import subtract_rows
+    a = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,)], "x int")
+    b = spark.createDataFrame([(1,), (None,)], "x int")
+    assert sorted(r[0] for r in subtract_rows(a, b).collect()) == [2, 2]
+
+
+def test_sql_over_views_binds_parameters(spark):
+    from quarry.sql import register_sql_function, sql_over_views
+    register_sql_function(spark, "twice", "x INT", "INT", "x * 2")
+    df = spark.createDataFrame([(1,), (5,)], "x int")
+    out = sql_over_views(spark, "SELECT twice(x) AS y FROM nums WHERE x > :lo", {"nums": df},
+                         {"lo": 2})
+    assert [r[0] for r in out.collect()] == [10]
