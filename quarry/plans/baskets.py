@@ -20,8 +20,13 @@ DEFAULT_PAIR_CHUNK = 512
 
 
 def basket_items(reviews: DataFrame) -> DataFrame:
-    """Distinct (user_id, product_id)."""
-    return reviews.select("user_id", "product_id").distinct()
+    """Distinct (user_id, product_id) with both known.
+
+    Both sides of the pair self-join start from this same plan, so Spark computes and
+    shuffles the deduplicated items once and reuses that exchange for the other side.
+    """
+    return (reviews.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+            .select("user_id", "product_id").distinct())
 
 
 def user_baskets(reviews: DataFrame) -> DataFrame:

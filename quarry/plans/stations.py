@@ -143,10 +143,15 @@ def neighbor_edges(stations: DataFrame) -> DataFrame:
             .select(F.col("id").alias("station_id"), F.explode("neighbors").alias("neighbor")))
 
 
+def full_readings(status: DataFrame) -> DataFrame:
+    """Full readings with a known station and time."""
+    return status.where(is_full() & F.col("station_id").isNotNull() & F.col("ts").isNotNull())
+
+
 def full_instants(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Distinct (station_id, ts) at which a registered station has a full reading."""
     known = stations.select(F.col("id").alias("station_id"))
-    return (status.where(is_full()).select("station_id", "ts").distinct()
+    return (full_readings(status).select("station_id", "ts").distinct()
             .join(known, "station_id", "left_semi"))
 
 
@@ -154,7 +159,7 @@ def full_neighborhoods(status: DataFrame, stations: DataFrame) -> DataFrame:
     """Full readings whose listed neighbours are all full at the same instant. A station
     with no (or an empty) neighbour list is never selected; a neighbour without a full
     reading at that instant, or missing from the register, is not full."""
-    full_rows = status.where(is_full())
+    full_rows = full_readings(status)
     present = full_instants(status, stations).withColumnRenamed("station_id", "neighbor")
     selected = all_match(full_rows, neighbor_edges(stations), present,
                          row_key="station_id", edge_target="neighbor", shared=["ts"])
