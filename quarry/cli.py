@@ -47,6 +47,7 @@ BATCH_JOBS = {
     "sensors_never_exceeding": (sensors.sensors_never_exceeding_from_tables, "text"),
     "sensor_value_range": (sensors.sensor_value_range_from_tables, "text"),
     "exceedances_per_date": (sensors.exceedances_per_date_from_tables, "text"),
+    "exceedance_streaks": (sensors.exceedance_streaks_from_tables, "text"),
     "questions_with_answers": (forum.questions_with_answers_from_tables, "json"),
     "unanswered_questions": (forum.unanswered_questions_from_tables, "text"),
     "answer_counts": (forum.answer_counts_from_tables, "text"),
@@ -56,6 +57,7 @@ BATCH_JOBS = {
     "full_neighborhoods": (stations.full_neighborhoods_from_tables, "text"),
     "full_station_clusters": (stations.full_station_clusters_from_tables, "text"),
     "station_criticality": (stations.station_criticality_from_tables, "text"),
+    "station_hourly_occupancy": (stations.station_hourly_occupancy_from_tables, "text"),
     "worst_timeslot": (stations.worst_timeslot_from_tables, "text"),
     "kml_markers": (stations.kml_markers_from_tables, "single"),
     "critical_timeslots": (stations.critical_timeslots_from_tables, "csv"),

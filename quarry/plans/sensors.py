@@ -120,6 +120,24 @@ def exceedances_per_date(readings: DataFrame, threshold: float = 50) -> DataFram
             .groupBy("reading_date").agg(F.count(F.lit(1)).alias("sensors")))
 
 
+def exceedance_streaks(readings: DataFrame, threshold: float = 50, min_days: int = 2) -> DataFrame:
+    """Runs of consecutive calendar days on which a sensor exceeded ``threshold``, at
+    least ``min_days`` long: sensor_id, first_date, last_date, days.
+
+    Days are deduplicated first, so each sensor's window holds at most one row per
+    calendar day whatever the number of readings. Consecutive days share the value
+    date - position, which identifies the run.
+    """
+    days = readings.where(_exceeds(threshold)).select("sensor_id", "reading_date").distinct()
+    position = F.row_number().over(Window.partitionBy("sensor_id").orderBy("reading_date"))
+    runs = days.withColumn("__run", F.date_sub("reading_date", position))
+    return (runs.groupBy("sensor_id", "__run")
+            .agg(F.min("reading_date").alias("first_date"), F.max("reading_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("days"))
+            .where(F.col("days") >= min_days)
+            .select("sensor_id", "first_date", "last_date", "days"))
+
+
 def write_exceedance_ranking(ranking: DataFrame, path: str) -> None:
     write_text(ranking, path)
 
@@ -184,6 +202,10 @@ def sensor_value_range_from_tables(spark: SparkSession, folder: str) -> DataFram
     return sensor_value_range(_pm10(spark, folder))
 
 
+def exceedance_streaks_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return exceedance_streaks(_pm10(spark, folder))
+
+
 def exceedances_per_date_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return exceedances_per_date(_pm10(spark, folder))
 
@@ -256,3 +278,14 @@ EXCEEDANCES_PER_DATE_SQL = """
 SELECT reading_date, count(DISTINCT sensor_id) AS sensors FROM pm10_readings
 WHERE value > 50 GROUP BY reading_date
 """
+
+EXCEEDANCE_STREAKS_SQL = """
+WITH d AS (SELECT DISTINCT sensor_id, reading_date FROM pm10_readings WHERE value > 50),
+r AS (SELECT sensor_id, reading_date,
+             reading_date - CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY reading_date)
+                                 AS INTEGER) AS run
+      FROM d)
+SELECT sensor_id, min(reading_date) AS first_date, max(reading_date) AS last_date,
+       count(*) AS days
+FROM r GROUP BY sensor_id, run HAVING count(*) >= 2
+"""

@@ -135,6 +135,15 @@ def critical_timeslots_sql(spark: SparkSession, status: DataFrame, stations: Dat
                           {"readings": status, "stations": stations}, {"threshold": threshold})
 
 
+def station_hourly_occupancy(status: DataFrame) -> DataFrame:
+    """Occupancy profile: per station and UTC hour of day, the number of usable readings
+    and the mean free and used slots over all dates."""
+    return (usable_readings(status)
+            .groupBy(F.col("station_id"), utc_hour("ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("readings"), F.avg("free_slots").alias("mean_free"),
+                 F.avg("used_slots").alias("mean_used")))
+
+
 # ---------------------------------------------------------------- neighbourhoods
 
 def neighbor_edges(stations: DataFrame) -> DataFrame:
@@ -273,6 +282,10 @@ def station_criticality_from_tables(spark: SparkSession, folder: str) -> DataFra
     return station_criticality(read_table(spark, folder, "station_status"))
 
 
+def station_hourly_occupancy_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return station_hourly_occupancy(read_table(spark, folder, "station_status"))
+
+
 def worst_timeslot_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return worst_timeslot(read_table(spark, folder, "station_status"),
                           read_table(spark, folder, "stations"))
@@ -348,6 +361,16 @@ SELECT station_id, dayname(t) AS weekday, CAST(hour(t) AS INTEGER) AS hour,
 FROM r GROUP BY station_id, dayname(t), hour(t)
 """
 
+STATION_HOURLY_OCCUPANCY_SQL = f"""
+WITH r AS (
+  SELECT station_id, hour(ts AT TIME ZONE 'UTC') AS hour, free_slots, used_slots
+  FROM station_status WHERE used_slots IS NOT NULL AND free_slots IS NOT NULL
+    AND NOT (used_slots = 0 AND free_slots = 0))
+SELECT station_id, CAST(hour AS INTEGER) AS hour, count(*) AS readings,
+       avg(free_slots)::DOUBLE AS mean_free, avg(used_slots)::DOUBLE AS mean_used
+FROM r GROUP BY station_id, hour
+"""
+
 WORST_TIMESLOT_SQL = f"""
 WITH c AS ({STATION_CRITICALITY_SQL}),
 ranked AS (

@@ -72,3 +72,15 @@ def test_laws_on_tables(spark, small_tables):
     assert never.isdisjoint(ever) and never | ever == everyone
     non_empty = {r[0]: r[1] for r in S.exceedance_dates_all(df).collect() if r[1]}
     assert non_empty == {r[0]: r[1] for r in S.exceedance_dates(df).collect()}
+
+
+def test_exceedance_streaks(spark):
+    days = [dt.date(2024, 1, d) for d in (1, 2, 3, 5, 6, 9)]
+    rows_ = [("s1", d, 80.0) for d in days] + [("s1", dt.date(2024, 1, 2), 90.0),
+                                              ("s1", dt.date(2024, 1, 4), 50.0),
+                                              ("s2", dt.date(2024, 1, 1), 99.0)]
+    df = frame(spark, "pm10_readings", rows_)
+    assert bag(S.exceedance_streaks(df)) == [
+        ("s1", dt.date(2024, 1, 1), dt.date(2024, 1, 3), 3),
+        ("s1", dt.date(2024, 1, 5), dt.date(2024, 1, 6), 2)]
+    assert len(rows(S.exceedance_streaks(df, min_days=1))) == 4

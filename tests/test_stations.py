@@ -143,3 +143,9 @@ def test_quarantine_reasons_and_law(spark, small_tables):
     assert tagged.count() == table.count()
 
 
+
+
+def test_hourly_occupancy_skips_offline_rows(spark):
+    status = [(1, MON, 4, 2), (1, FRI, 2, 4), (1, MON, 0, 0), (1, MON4, None, 3)]
+    got = rows(S.station_hourly_occupancy(frame(spark, "station_status", status)))
+    assert got == [(1, 3, 2, 3.0, 3.0)]
