@@ -1,4 +1,8 @@
-"""Writers for job results."""
+"""Writers for job results.
+
+Writers fail when the target already exists (Spark's default mode) rather than
+replacing it; pass ``mode="append"`` to add to an existing table.
+"""
 
 from __future__ import annotations
 
@@ -23,24 +27,24 @@ def as_text_lines(df: DataFrame, sep: str = ",") -> DataFrame:
     return df.select(F.concat_ws(sep, *parts).alias("value"))
 
 
-def write_text(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite") -> None:
+def write_text(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexists") -> None:
     """Write one line per row into a text folder. Row order within the folder follows the
     partition order, so a globally sorted result stays sorted across part files."""
     as_text_lines(df, sep).write.mode(mode).text(path)
 
 
 def write_single_text_file(df: DataFrame, path: str, sep: str = ",",
-                           mode: str = "overwrite") -> None:
+                           mode: str = "errorifexists") -> None:
     """Write every line into exactly one part file; meant for small, final results."""
     as_text_lines(df, sep).coalesce(1).write.mode(mode).text(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV with a header row."""
     df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
                 partition_by: list[str] | None = None) -> None:
     """Write a Parquet table."""
     writer = df.write.mode(mode)

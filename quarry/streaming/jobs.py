@@ -22,7 +22,9 @@ from quarry.plans import prices, stations
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import (
+    batch_folder,
     latest_per_key,
+    new_attempt,
     read_batches,
     run_append,
     run_batches,
@@ -245,13 +247,16 @@ def stream_fields(lines: DataFrame, text_output: str, table: str, checkpoint: st
                   show_rows: int = 10, trigger: dict | None = None,
                   timeout: float | None = None) -> StreamingQuery:
     """Split tab-separated lines into fields; show the first rows of each micro-batch,
-    save the batch's lines as text and its fields as a table."""
+    save the batch's lines as text and its fields as a table. Text folders are named by
+    batch and attempt; the attempt to use per batch is the one committed in the fields
+    table's commit log."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         fields = tab_fields(batch)
         if show_rows:
             fields.show(show_rows, truncate=False)
-        batch.select("line").write.mode("overwrite").text(f"{text_output}/batch_id={batch_id}")
-        write_batch_folder(fields, table, batch_id)
+        attempt = new_attempt()
+        batch.select("line").write.text(batch_folder(text_output, batch_id, attempt))
+        write_batch_folder(fields, table, batch_id, attempt)
     return run_batches(lines, handle, checkpoint, trigger=trigger, timeout=timeout)
 
 

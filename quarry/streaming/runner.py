@@ -1,12 +1,15 @@
 """Running streaming queries with checkpoints.
 
-Every sink here is exactly-once across restarts: file sinks commit through the
-checkpoint, and batch handlers overwrite one folder per micro-batch id, so a batch
-replayed after a failure replaces its own earlier output instead of adding to it.
+Every sink here is exactly-once across restarts. File sinks commit through the
+checkpoint. Batch handlers write each attempt of a micro-batch into its own folder and
+then record (batch_id, attempt) in the table's commit log; readers take one committed
+attempt per batch. A batch replayed after a failure therefore never doubles the output,
+a crashed attempt is never read, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
+COMMIT_LOG = "_commits"
 
 
 def _with_trigger(writer, trigger: dict | None):
@@ -56,9 +61,23 @@ def run_console(stream: DataFrame, num_rows: int = 10, output_mode: str = "appen
     return _finish(_with_trigger(writer, trigger).start(), trigger, timeout)
 
 
-def write_batch_folder(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write (or rewrite) the folder of one micro-batch inside a batch-partitioned table."""
-    df.write.mode("overwrite").parquet(f"{table}/{BATCH_COLUMN}={batch_id}")
+def new_attempt() -> str:
+    """Identifier of one attempt at writing a micro-batch (always read as text)."""
+    return "a" + uuid.uuid4().hex
+
+
+def batch_folder(root: str, batch_id: int, attempt: str) -> str:
+    return f"{root}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
+
+
+def write_batch_folder(df: DataFrame, table: str, batch_id: int,
+                       attempt: str | None = None) -> None:
+    """Write one attempt of a micro-batch into a batch-partitioned table and commit it."""
+    attempt = attempt or new_attempt()
+    df.write.parquet(batch_folder(table, batch_id, attempt))
+    commit = df.sparkSession.createDataFrame(
+        [(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
+    commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMIT_LOG}")
 
 
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
@@ -94,14 +113,20 @@ def run_updates(aggregated: DataFrame, table: str, checkpoint: str, trigger: dic
 
 
 def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Read a batch-partitioned table written by the runners; empty if no batch ran."""
-    full_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    """Read a batch-partitioned table written by the runners: one committed attempt per
+    micro-batch, with its ``batch_id``. Empty if no batch was committed."""
+    full_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
+                                T.StructField(ATTEMPT_COLUMN, T.StringType())])
     try:
-        return spark.read.schema(full_schema).parquet(table)
+        commits = spark.read.parquet(f"{table}/{COMMIT_LOG}")
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], full_schema)
+            return spark.createDataFrame([], full_schema).drop(ATTEMPT_COLUMN)
         raise
+    chosen = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
+    parts = spark.read.schema(full_schema).parquet(table)
+    return parts.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(
+        *schema.names, BATCH_COLUMN)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -156,3 +156,20 @@ def test_fields_from_arriving_files(spark, scratch):
                    ("2", "2025-03-03 08:00:01.500000", "", "0"),
                    ("2", "2025-03-03 08:00:01.500000", "", "0")]
     assert spark.read.text(text_out).count() == 3
+
+
+def test_replayed_and_crashed_attempts_are_read_once(spark, scratch):
+    from pyspark.sql import types as T
+
+    from quarry.streaming.runner import batch_folder, read_batches, write_batch_folder
+    table = os.path.join(scratch, "partials")
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    assert read_batches(spark, table, schema).count() == 0
+    first = spark.createDataFrame([(1,), (2,)], schema)
+    write_batch_folder(first, table, 0)
+    write_batch_folder(first, table, 0)              # the same batch replayed
+    # an attempt that crashed before committing
+    spark.createDataFrame([(9,)], schema).write.parquet(batch_folder(table, 1, "a0crashed"))
+    write_batch_folder(spark.createDataFrame([(3,)], schema), table, 1)
+    got = sorted(tuple(r) for r in read_batches(spark, table, schema).collect())
+    assert got == [(1, 0), (2, 0), (3, 1)]
