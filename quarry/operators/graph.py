@@ -34,16 +34,17 @@ def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst:
     labels = labels.checkpoint()
     for _ in range(max_iterations):
         sent = (both.join(labels.withColumnRenamed("vertex", "a"), [*graph_keys, "a"])
-                .select(*graph_keys, F.col("b").alias("vertex"), F.col("component")))
-        updated = (sent.unionByName(labels)
-                   .groupBy(*graph_keys, "vertex")
-                   .agg(F.min("component").alias("component")))
-        updated = updated.checkpoint()
-        changed = (updated.join(labels.withColumnRenamed("component", "__old"),
-                                [*graph_keys, "vertex"])
-                   .where(F.col("component") != F.col("__old"))
-                   .limit(1).count())
-        labels = updated
+                .select(*graph_keys, F.col("b").alias("vertex"), "component",
+                        F.lit(False).alias("__own")))
+        own = labels.select(*graph_keys, "vertex", "component", F.lit(True).alias("__own"))
+        # The new label and the previous one come out of the same aggregate, so spotting
+        # a change needs no extra join.
+        updated = (sent.unionByName(own).groupBy(*graph_keys, "vertex")
+                   .agg(F.min("component").alias("component"),
+                        F.min(F.when(F.col("__own"), F.col("component"))).alias("__previous"))
+                   .checkpoint())
+        changed = updated.where(F.col("component") < F.col("__previous")).limit(1).count()
+        labels = updated.drop("__previous")
         if changed == 0:
             break
     return labels

@@ -151,6 +151,38 @@ def batch_time_full_counts_result(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, BATCH_COUNT_SCHEMA).select("batch_id", "full_readings")
 
 
+def live_window_aggregate(stream: DataFrame, aggs: dict[str, F.Column], output: str,
+                          checkpoint: str,
+                          size: str, slide: str | None = None, keys: tuple[str, ...] = (),
+                          watermark: str = "10 minutes", time_col: str = "ts",
+                          trigger: dict | None = None,
+                          timeout: float | None = None) -> StreamingQuery:
+    """Windowed aggregate for live dashboards, in Spark's own streaming state.
+
+    State holds only windows that are still open; each window is written once, when the
+    watermark (latest event time seen minus ``watermark``) passes its end. Rows arriving
+    later than the watermark are dropped, so use the partial-aggregate jobs above when
+    every late row must count.
+    """
+    w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+    result = (stream.withWatermark(time_col, watermark)
+              .groupBy(w.alias("w"), *keys)
+              .agg(*[column.alias(name) for name, column in aggs.items()])
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      *keys, *aggs))
+    return run_append(result, output, checkpoint, trigger=trigger, timeout=timeout)
+
+
+def live_full_reading_counts(status: DataFrame, output: str, checkpoint: str,
+                             size: str = "2 seconds", watermark: str = "10 minutes",
+                             trigger: dict | None = None,
+                             timeout: float | None = None) -> StreamingQuery:
+    """Full readings per window, emitted once per window as the watermark passes it."""
+    return live_window_aggregate(status.where(stations.is_full()),
+                                 {"full_readings": F.count(F.lit(1))}, output, checkpoint,
+                                 size, watermark=watermark, trigger=trigger, timeout=timeout)
+
+
 # ---------------------------------------------------------------- price ticks
 
 EXTREMES_PARTIAL = T.StructType([*_WINDOW_FIELDS, T.StructField("stock_id", T.StringType()),

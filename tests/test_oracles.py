@@ -68,5 +68,7 @@ def test_batch_job_matches_sql(spark, data_root, tables, name, job, sql):
 
 
 @pytest.mark.parametrize("name,job,sql", STREAMS, ids=[c[0] for c in STREAMS])
-def test_stream_job_matches_sql(spark, small_tables, name, job, sql):
-    assert_same_rows(job(spark, small_tables), small_tables, sql)
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_stream_job_matches_sql(spark, data_root, tables, name, job, sql):
+    folder = os.path.join(data_root, tables)
+    assert_same_rows(job(spark, folder), folder, sql)

@@ -173,3 +173,22 @@ def test_replayed_and_crashed_attempts_are_read_once(spark, scratch):
     write_batch_folder(spark.createDataFrame([(3,)], schema), table, 1)
     got = sorted(tuple(r) for r in read_batches(spark, table, schema).collect())
     assert got == [(1, 0), (2, 0), (3, 1)]
+
+
+def test_live_windows_close_with_the_watermark_and_drop_too_late_rows(spark, scratch):
+    tables = os.path.join(scratch, "tables")
+    out, chk = os.path.join(scratch, "live"), os.path.join(scratch, "chk")
+    early = [(1, ts(0), 3, 0), (2, ts(1), 3, 0), (3, ts(2.5), 1, 0)]
+    _append(spark, tables, "station_status", early)
+    J.live_full_reading_counts(stream_table(spark, tables, "station_status"), out, chk,
+                               watermark="5 seconds")
+    # event time moves to 30 s, so the watermark becomes 25 s: earlier windows close
+    _append(spark, tables, "station_status", [(4, ts(30), 1, 0)])
+    J.live_full_reading_counts(stream_table(spark, tables, "station_status"), out, chk,
+                               watermark="5 seconds")
+    # a row at 0.5 s arriving now is later than the watermark and is dropped
+    _append(spark, tables, "station_status", [(6, ts(31), 1, 0), (5, ts(0.5), 1, 0)])
+    J.live_full_reading_counts(stream_table(spark, tables, "station_status"), out, chk,
+                               watermark="5 seconds")
+    got = bag(spark.read.parquet(out))
+    assert got == [(ts(0), ts(2), 2), (ts(2), ts(4), 1)]
