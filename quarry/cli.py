@@ -3,6 +3,13 @@
 Commands
   words INPUT OUT1 OUT2 PREFIX   prefix statistics (printed), near-maximum words (OUT1,
                                  count printed) and the frequency histogram (OUT2)
+  baskets REVIEWS_CSV OUT [--min-count N] [--top K]
+                                 product pairs reviewed together from headed review
+                                 CSV: frequent pairs written to OUT, the top K printed
+  ingest-reviews REVIEWS_CSV TABLE
+                                 headed review CSV into a typed Parquet table
+  ingest-stations TABLE [--a PATH] [--b PATH] [--c PATH]
+                                 station readings in layouts a, b and c into one table
   run JOB --tables DIR [--out PATH]
                                  run a batch job over a folder of tables and write its
                                  result (text, CSV or one file, as the job calls for)
@@ -19,10 +26,12 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import baskets, forum, logs, prices, sensors, stations, trends, viewing, words
+from quarry.plans.ingest import ingest_reviews_csv, ingest_station_layouts
 from quarry.session import build_session
 from quarry.sources.sinks import write_csv, write_single_text_file, write_table, write_text
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming import jobs as streams
+from quarry.sources.text import read_reviews_csv
 from quarry.streaming.sources import stream_table, stream_table_lines
 
 # How each batch job's result is written: "text" (a line per row), "csv" (with header),
@@ -123,6 +132,14 @@ def run_words(spark: SparkSession, input_path: str, out_near: str, out_hist: str
     write_text(words.frequency_histogram(table), out_hist)
 
 
+def run_baskets(spark: SparkSession, reviews_csv: str, out: str, min_count: int = 2,
+                top: int = 10) -> None:
+    reviews = read_reviews_csv(spark, reviews_csv)
+    write_text(baskets.frequent_pairs(reviews, min_count), out)
+    for product_a, product_b, n in baskets.top_pairs(reviews, top, min_count).collect():
+        print(f"{product_a},{product_b}\t{n}")
+
+
 def _trigger(interval: float | None) -> dict | None:
     return {"processingTime": f"{interval} seconds"} if interval else None
 
@@ -180,6 +197,19 @@ def main(argv: list[str] | None = None) -> None:
     w.add_argument("out_near")
     w.add_argument("out_hist")
     w.add_argument("prefix")
+    b = sub.add_parser("baskets")
+    b.add_argument("reviews_csv")
+    b.add_argument("out")
+    b.add_argument("--min-count", type=int, default=2)
+    b.add_argument("--top", type=int, default=10)
+    ir = sub.add_parser("ingest-reviews")
+    ir.add_argument("reviews_csv")
+    ir.add_argument("table")
+    ist = sub.add_parser("ingest-stations")
+    ist.add_argument("table")
+    ist.add_argument("--a")
+    ist.add_argument("--b")
+    ist.add_argument("--c")
     r = sub.add_parser("run")
     r.add_argument("job", choices=sorted(BATCH_JOBS))
     r.add_argument("--tables", required=True)
@@ -196,6 +226,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("quarry", args.master)
     if args.command == "words":
         run_words(spark, args.input, args.out_near, args.out_hist, args.prefix)
+    elif args.command == "baskets":
+        run_baskets(spark, args.reviews_csv, args.out, args.min_count, args.top)
+    elif args.command == "ingest-reviews":
+        ingest_reviews_csv(spark, args.reviews_csv, args.table)
+    elif args.command == "ingest-stations":
+        ingest_station_layouts(spark, args.table, args.a, args.b, args.c)
     elif args.command == "run":
         fn, how = BATCH_JOBS[args.job]
         result = fn(spark, args.tables)

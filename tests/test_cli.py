@@ -22,3 +22,20 @@ def test_command_line_help():
     done = subprocess.run([sys.executable, "-m", "quarry", "--help"], cwd=root,
                           capture_output=True, text=True, timeout=120)
     assert done.returncode == 0 and "words INPUT OUT1 OUT2 PREFIX" in done.stdout
+
+
+def test_baskets_command_reads_review_csv(spark, scratch, capsys):
+    from quarry.cli import run_baskets
+    # Made-up review export for the test.
+    header = ("Id,ProductId,UserId,ProfileName,HelpfulnessNumerator,HelpfulnessDenominator,"
+              "Score,Time,Summary,Text\n")
+    body = "".join(f'{i},{p},{u},"x, y",0,0,5,1,s,"a ""b"", c"\n'
+                   for i, (p, u) in enumerate([("B1", "U1"), ("B2", "U1"), ("B1", "U2"),
+                                               ("B2", "U2"), ("B3", "U2")]))
+    path = os.path.join(scratch, "reviews.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write(header + body)
+    out = os.path.join(scratch, "pairs")
+    run_baskets(spark, path, out, min_count=2, top=5)
+    assert [r[0] for r in read_lines(spark, out).collect()] == ["B1,B2,2"]
+    assert "B1,B2\t2" in capsys.readouterr().out
