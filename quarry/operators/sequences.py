@@ -43,8 +43,12 @@ def consecutive_pairs(times: DataFrame, key: str, time_col: str,
     bucket to the next comes from the small per-bucket minimum and maximum.
     Returns (key, prev_time, next_time).
     """
-    distinct_times = times.select(key, time_col).distinct()
-    bucketed = distinct_times.withColumn("__b", F.floor(F.col(time_col) / bucket_width))
+    # One shuffle on (key, bucket) serves the de-duplication, the window and the bucket
+    # bounds; a bucket holds one key's readings of one period, however hot the key is.
+    bucketed = (times.select(key, time_col)
+                .withColumn("__b", F.floor(F.col(time_col) / bucket_width))
+                .repartition(key, "__b")
+                .distinct())
     inner_w = Window.partitionBy(key, "__b").orderBy(time_col)
     inside = (bucketed.withColumn("__prev", F.lag(time_col).over(inner_w))
               .where(F.col("__prev").isNotNull())
