@@ -87,6 +87,7 @@ BATCH_JOBS = {
     "top_pairs": (baskets.top_pairs_from_tables, "text"),
     "product_review_stats": (baskets.product_review_stats_from_tables, "text"),
     "repeated_reviews": (baskets.repeated_reviews_from_tables, "text"),
+    "review_helpfulness": (baskets.review_helpfulness_from_tables, "text"),
     "price_history_bounds": (prices.price_history_bounds_from_tables, "table"),
 }
 

@@ -104,6 +104,21 @@ def repeated_reviews(reviews: DataFrame) -> DataFrame:
             .where(F.col("reviews") >= 2))
 
 
+def review_helpfulness(reviews: DataFrame) -> DataFrame:
+    """Per product: reviews with consistent helpfulness votes (0 <= helpful <= total,
+    total > 0), the share of helpful votes among them, and the number of reviews whose
+    helpful count exceeds their total (left out of the share). Copies count once."""
+    distinct_reviews = reviews.select("id", "product_id", "helpfulness_numerator",
+                                      "helpfulness_denominator").distinct()
+    num, den = F.col("helpfulness_numerator"), F.col("helpfulness_denominator")
+    consistent = (den > 0) & (num >= 0) & (num <= den)
+    return distinct_reviews.groupBy("product_id").agg(
+        F.count_if(consistent).alias("rated_reviews"),
+        F.try_divide(F.sum(F.when(consistent, num)), F.sum(F.when(consistent, den)))
+        .cast("double").alias("helpful_share"),
+        F.count_if(num > den).alias("inconsistent_reviews"))
+
+
 def write_pairs(pairs: DataFrame, path: str) -> None:
     write_text(pairs, path)
 
@@ -132,6 +147,10 @@ def product_review_stats_from_tables(spark: SparkSession, folder: str) -> DataFr
     return product_review_stats(_reviews(spark, folder))
 
 
+def review_helpfulness_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return review_helpfulness(_reviews(spark, folder))
+
+
 def repeated_reviews_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_reviews(_reviews(spark, folder))
 
@@ -168,3 +187,14 @@ REPEATED_REVIEWS_SQL = """
 SELECT user_id, product_id, count(DISTINCT id) AS reviews FROM product_reviews
 GROUP BY user_id, product_id HAVING count(DISTINCT id) >= 2
 """
+
+REVIEW_HELPFULNESS_SQL = """
+WITH r AS (SELECT DISTINCT id, product_id, helpfulness_numerator AS num,
+                  helpfulness_denominator AS den FROM product_reviews)
+SELECT product_id,
+       count(*) FILTER (WHERE den > 0 AND num >= 0 AND num <= den) AS rated_reviews,
+       (sum(num) FILTER (WHERE den > 0 AND num >= 0 AND num <= den))::DOUBLE
+         / (sum(den) FILTER (WHERE den > 0 AND num >= 0 AND num <= den)) AS helpful_share,
+       count(*) FILTER (WHERE num > den) AS inconsistent_reviews
+FROM r GROUP BY product_id
+"""

@@ -55,3 +55,11 @@ def test_review_stats_and_repeats(spark):
     assert stats["B3"] == (4, 3, (5 + 5 + 5 + 1) / 4)
     assert stats["B7"] == (1, 1, None)
     assert rows(B.repeated_reviews(df)) == [("A3", "B3", 2)]
+
+
+def test_review_helpfulness(spark):
+    rows_ = [(1, "P", "u1", "n", 3, 4, 5, 0, None, "t"), (1, "P", "u1", "n", 3, 4, 5, 0, None, "t"),
+             (2, "P", "u2", "n", 1, 4, 5, 0, None, "t"), (3, "P", "u3", "n", 5, 2, 5, 0, None, "t"),
+             (4, "Q", "u1", "n", 0, 0, 5, 0, None, "t")]
+    got = {r[0]: tuple(r[1:]) for r in B.review_helpfulness(frame(spark, "product_reviews", rows_)).collect()}
+    assert got == {"P": (2, 0.5, 1), "Q": (0, None, 0)}
