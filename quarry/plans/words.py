@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions import band_label, capped_band
 from quarry.sources.tables import read_table
 
-# Prefix used when none is given (the course example).
+# Prefix used when none is given.
 DEFAULT_PREFIX = "ho"
 
 
