@@ -64,3 +64,25 @@ def test_text_sinks(spark, scratch):
 def test_declared_table_schema_is_used(spark):
     df = frame(spark, "word_frequencies", [("a", 1), ("b", None)])
     assert df.dtypes == [("word", "string"), ("freq", "bigint")]
+
+
+def test_inferred_schema_reader(spark, scratch):
+    from quarry.sources.text import read_inferred
+    path = os.path.join(scratch, "register.tsv")
+    with open(path, "w") as handle:
+        handle.write("station\ttimestamp\tused_slots\tfree_slots\n"
+                     "1\t2025-03-03 14:35:00\t3\t0\n2\t2025-03-03 14:40:00\t1\t5\n")
+    df = read_inferred(spark, path, sep="\t")
+    assert dict(df.dtypes) == {"station": "int", "timestamp": "timestamp",
+                               "used_slots": "int", "free_slots": "int"}
+
+
+def test_console_sink_runs_each_batch(spark, scratch):
+    from quarry.streaming.runner import run_console
+    from quarry.streaming.sources import stream_lines
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.txt"), "w") as handle:
+        handle.write("first line\nsecond line\n")
+    query = run_console(stream_lines(spark, folder), num_rows=10)
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 2
