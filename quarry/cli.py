@@ -32,7 +32,8 @@ from quarry.sources.sinks import write_csv, write_single_text_file, write_table,
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming import jobs as streams
 from quarry.sources.text import read_reviews_csv
-from quarry.streaming.sources import stream_table, stream_table_lines
+from quarry.streaming.sources import stream_table as stream_source
+from quarry.streaming.sources import stream_table_lines as stream_source_lines
 
 # How each batch job's result is written: "text" (a line per row), "csv" (with header),
 # "single" (one text file) or "table" (Parquet).
@@ -146,8 +147,15 @@ def _trigger(interval: float | None) -> dict | None:
 
 
 def run_stream(spark: SparkSession, job: str, tables: str, out: str, checkpoint: str,
-               interval: float | None, timeout: float | None) -> None:
+               interval: float | None, timeout: float | None,
+               max_files: int | None = None) -> None:
     trigger = _trigger(interval)
+
+    def stream_table(spark_: SparkSession, folder: str, name: str):
+        return stream_source(spark_, folder, name, max_files)
+
+    def stream_table_lines(spark_: SparkSession, folder: str):
+        return stream_source_lines(spark_, folder, max_files_per_trigger=max_files)
     if job in STATUS_STREAMS:
         STATUS_STREAMS[job](stream_table(spark, tables, "station_status"), out, checkpoint,
                             trigger=trigger, timeout=timeout)
@@ -222,6 +230,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--interval", type=float, default=None)
     s.add_argument("--timeout", type=float, default=None)
+    s.add_argument("--max-files-per-trigger", type=int, default=None,
+                   help="bound the files read per micro-batch")
     args = parser.parse_args(argv)
 
     spark = build_session("quarry", args.master)
@@ -242,7 +252,7 @@ def main(argv: list[str] | None = None) -> None:
             result.show(20, truncate=False)
     else:
         run_stream(spark, args.job, args.tables, args.out, args.checkpoint, args.interval,
-                   args.timeout)
+                   args.timeout, args.max_files_per_trigger)
     spark.stop()
 
 

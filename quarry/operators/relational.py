@@ -71,16 +71,17 @@ def all_match(rows: DataFrame, edges: DataFrame, present: DataFrame, row_key: st
     whose every edge target is present with the same ``shared`` values.
 
     ``rows`` has ``row_key`` and ``shared`` columns; ``edges`` has ``row_key`` and
-    ``edge_target``; ``present`` has ``edge_target`` and ``shared``. Candidate targets
-    that are missing are found by an anti-join, then removed by a second anti-join, so
-    no group of targets is ever collected into one row.
+    ``edge_target``; ``present`` has ``edge_target`` and ``shared``. Each present target
+    supports the keys that list it; a (key, shared) passes when its support equals the
+    number of distinct targets the key lists. No list of targets is ever collected into
+    one row, and a null target can never be present, so it always fails.
     """
-    keys = [row_key, *shared]
-    distinct_rows = rows.select(*keys).distinct()
-    with_edge = distinct_rows.join(edges.select(row_key).distinct(), row_key, "left_semi")
-    candidates = distinct_rows.join(edges.select(row_key, edge_target), row_key, "inner")
-    failures = (candidates.join(present.select(edge_target, *shared).distinct(),
-                                [edge_target, *shared], "left_anti")
-                .select(*keys).distinct())
-    passing = with_edge.join(failures, keys, "left_anti")
-    return rows.join(passing, keys, "left_semi")
+    listed = edges.select(row_key, edge_target).distinct()
+    needed = listed.groupBy(row_key).agg(F.count(F.lit(1)).alias("__needed"))
+    support = (present.select(edge_target, *shared).distinct()
+               .join(listed, edge_target)
+               .groupBy(row_key, *shared).agg(F.count(F.lit(1)).alias("__support")))
+    passing = (support.join(needed, row_key)
+               .where(F.col("__support") == F.col("__needed"))
+               .select(row_key, *shared))
+    return rows.join(passing, [row_key, *shared], "left_semi")

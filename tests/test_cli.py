@@ -39,3 +39,17 @@ def test_baskets_command_reads_review_csv(spark, scratch, capsys):
     run_baskets(spark, path, out, min_count=2, top=5)
     assert [r[0] for r in read_lines(spark, out).collect()] == ["B1,B2,2"]
     assert "B1,B2\t2" in capsys.readouterr().out
+
+
+def test_stream_command_resumes(spark, scratch):
+    from quarry.cli import run_stream
+    from quarry.streaming.jobs import full_reading_counts_result
+    from tests.helpers import frame
+    import datetime as dt
+    tables = os.path.join(scratch, "tables")
+    rows_ = [(1, dt.datetime(2025, 3, 3, 8, 0, 0), 1, 0), (2, dt.datetime(2025, 3, 3, 8, 0, 1), 1, 0)]
+    frame(spark, "station_status", rows_).write.parquet(os.path.join(tables, "station_status.parquet"))
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    run_stream(spark, "full_reading_counts", tables, out, chk, None, None, max_files=1)
+    run_stream(spark, "full_reading_counts", tables, out, chk, None, None, max_files=1)
+    assert [tuple(r)[2] for r in full_reading_counts_result(spark, out).collect()] == [2]
