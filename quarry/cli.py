@@ -77,6 +77,7 @@ BATCH_JOBS = {
     "misleading_genres": (viewing.misleading_genres_from_tables, "text"),
     "user_genre_views": (viewing.user_genre_views_from_tables, "text"),
     "unknown_movie_views": (viewing.unknown_movie_views_from_tables, "text"),
+    "viewing_time_per_genre": (viewing.viewing_time_per_genre_from_tables, "text"),
     "increasing_runs": (trends.increasing_runs_from_tables, "text"),
     "series_gaps": (trends.series_gaps_from_tables, "text"),
     "prefix_stats": (words.prefix_stats_from_tables, "text"),

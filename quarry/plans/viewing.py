@@ -70,6 +70,32 @@ def unknown_movie_views(watched: DataFrame, movies: DataFrame) -> DataFrame:
         "user_id", "movie_id", "start_time", "end_time")
 
 
+def _viewing_instant(text: str) -> F.Column:
+    """A 'yyyyMMddHHmm' string as a wall-clock timestamp; null when it is malformed."""
+    c = F.col(text)
+    well_formed = c.rlike("^[0-9]{12}$")
+
+    def part(start: int, length: int) -> F.Column:
+        return F.when(well_formed, F.substring(c, start, length).cast("int"))
+    return F.try_make_timestamp_ntz(part(1, 4), part(5, 2), part(7, 2), part(9, 2), part(11, 2),
+                                    F.lit(0))
+
+
+def viewing_time_per_genre(watched: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per (user, known genre): views, views with a usable interval (both times well
+    formed, end not before start) and the minutes watched over those. Catalogue copies
+    of a movie count once. Times are wall-clock values, so no time zone shifts them."""
+    catalogue = movies.select("movie_id", "genre").distinct()
+    minutes = F.timestamp_diff("MINUTE", _viewing_instant("start_time"), _viewing_instant("end_time"))
+    timed = watched.select("user_id", "movie_id", minutes.alias("__minutes"))
+    usable = F.col("__minutes") >= 0
+    return (timed.join(catalogue, "movie_id", "inner").where(F.col("genre").isNotNull())
+            .groupBy("user_id", "genre")
+            .agg(F.count(F.lit(1)).alias("views"), F.count_if(usable).alias("timed_views"),
+                 F.coalesce(F.sum(F.when(usable, F.col("__minutes"))), F.lit(0)).cast("long")
+                 .alias("minutes")))
+
+
 def write_rows(result: DataFrame, path: str) -> None:
     write_text(result, path)
 
@@ -91,6 +117,11 @@ def user_genre_views_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return user_genre_views(*_inputs(spark, folder))
 
 
+def viewing_time_per_genre_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return viewing_time_per_genre(read_table(spark, folder, "watched_movies"),
+                                  read_table(spark, folder, "movies"))
+
+
 def unknown_movie_views_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return unknown_movie_views(read_table(spark, folder, "watched_movies"),
                                read_table(spark, folder, "movies"))
@@ -128,3 +159,19 @@ UNKNOWN_MOVIE_VIEWS_SQL = """
 SELECT user_id, movie_id, start_time, end_time FROM watched_movies w
 WHERE NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = w.movie_id)
 """
+
+VIEWING_TIME_PER_GENRE_SQL = """
+WITH w AS (
+  SELECT user_id, movie_id,
+         date_diff('minute',
+           CASE WHEN regexp_full_match(start_time, '[0-9]{12}')
+                THEN try_strptime(start_time, '%Y%m%d%H%M') END,
+           CASE WHEN regexp_full_match(end_time, '[0-9]{12}')
+                THEN try_strptime(end_time, '%Y%m%d%H%M') END) AS minutes
+  FROM watched_movies),
+m AS (SELECT DISTINCT movie_id, genre FROM movies)
+SELECT w.user_id, m.genre, count(*) AS views,
+       count(*) FILTER (WHERE w.minutes >= 0) AS timed_views,
+       coalesce(sum(w.minutes) FILTER (WHERE w.minutes >= 0), 0)::BIGINT AS minutes
+FROM w JOIN m USING (movie_id) WHERE m.genre IS NOT NULL GROUP BY w.user_id, m.genre
+"""

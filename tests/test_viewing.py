@@ -33,3 +33,16 @@ def test_genre_users_are_profile_users(spark, small_tables):
     profiles = {r[0] for r in V.misleading_profiles(*args).collect()}
     genres = {r[0] for r in V.misleading_genres(*args).collect()}
     assert genres <= profiles and profiles
+
+
+def test_viewing_time_skips_bad_intervals(spark):
+    watched = [("u1", "m1", "202406010100", "202406010230"),   # 90 minutes
+               ("u1", "m1", "202406010300", "202406010200"),   # ends before it starts
+               ("u1", "m1", "202406010300", None),             # no end
+               ("u1", "m1", "2024O6010300", "202406010400"),   # malformed (letter O)
+               ("u1", "m2", "202403302330", "202403310130"),   # across midnight: 120
+               ("u1", "m9", "202406010100", "202406010130")]   # unknown movie
+    movies = [("m1", "A", "Comedy"), ("m1", "A", "Comedy"), ("m2", "B", "Horror")]
+    got = bag(V.viewing_time_per_genre(frame(spark, "watched_movies", watched),
+                                       frame(spark, "movies", movies)))
+    assert got == [("u1", "Comedy", 4, 1, 90), ("u1", "Horror", 1, 1, 120)]
