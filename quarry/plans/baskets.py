@@ -16,7 +16,7 @@ from quarry.sources.tables import read_table
 # Basket items handled per pairing task. A user with a basket larger than this has the
 # left side of its self-join split into ceil(size / chunk) salted parts, so one heavy
 # reviewer's pairs are produced by many tasks instead of one.
-DEFAULT_PAIR_CHUNK = 512
+DEFAULT_PAIR_CHUNK = 128
 
 
 def basket_items(reviews: DataFrame) -> DataFrame:
