@@ -21,7 +21,6 @@ def spark():
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None) and \
             session.sparkContext.getCheckpointDir() is None:
-        session.conf.set("spark.checkpoint.dir", work)
         session.sparkContext.setCheckpointDir(work)
     session.sparkContext.setLogLevel("ERROR")
     yield session
