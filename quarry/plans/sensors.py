@@ -27,12 +27,14 @@ def reading_top_values(readings: DataFrame, k: int = 3) -> DataFrame:
     """The k highest values with their rank, equal values kept as separate rows.
 
     The limit is planned as a top-k per partition followed by one merge of k rows per
-    partition, so no full sort happens; the rank is numbered over those k rows only.
+    partition, so no full sort happens; the k values are then ranked by their position
+    in one sorted array of at most k elements.
     """
     top = readings.where(F.col("value").isNotNull()).select("value") \
         .orderBy(F.col("value").desc()).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.col("value").desc()))
-                      .cast("int").alias("rank"), "value")
+    ranked = top.agg(F.sort_array(F.collect_list("value"), asc=False).alias("__top"))
+    return ranked.select(F.posexplode("__top").alias("__pos", "value")).select(
+        (F.col("__pos") + 1).cast("int").alias("rank"), "value")
 
 
 def readings_at_max(readings: DataFrame) -> DataFrame:

@@ -40,3 +40,8 @@ def test_only_needed_columns_are_read(spark, tiny_tables):
 def test_top_k_does_not_sort_everything(spark, tiny_tables):
     plan = _plan(baskets.top_pairs_from_tables(spark, tiny_tables))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_top_values_need_no_window(spark, tiny_tables):
+    plan = _plan(sensors.reading_top_values_from_tables(spark, tiny_tables))
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
