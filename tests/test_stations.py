@@ -10,6 +10,7 @@ MON = dt.datetime(2025, 3, 3, 3, 0)    # Monday 03:00 UTC
 MON4 = dt.datetime(2025, 3, 3, 4, 0)   # Monday 04:00 UTC
 FRI = dt.datetime(2025, 3, 7, 3, 0)    # Friday 03:00 UTC
 
+# Made-up station register for the test.
 REGISTER = [
     (1, 7.5, 45.0, "Corso Uno ", [2, 3]),
     (2, 7.6, 45.1, "VIA DUE", [1]),
