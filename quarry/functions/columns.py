@@ -79,8 +79,9 @@ def indicator(condition: Column) -> Column:
 
 
 def contains_ignore_case(c: Column | str, text: str) -> Column:
-    """Literal substring test after lower-casing both sides; no pattern characters."""
-    return F.instr(F.lower(_col(c)), text.lower()) > 0
+    """Literal substring test after lower-casing both sides the same way (in Spark);
+    no pattern characters."""
+    return F.lower(_col(c)).contains(F.lower(F.lit(text)))
 
 
 def strip_white_space(c: Column | str) -> Column:
