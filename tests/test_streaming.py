@@ -192,3 +192,28 @@ def test_live_windows_close_with_the_watermark_and_drop_too_late_rows(spark, scr
                                watermark="5 seconds")
     got = bag(spark.read.parquet(out))
     assert got == [(ts(0), ts(2), 2), (ts(2), ts(4), 1)]
+
+
+def test_restart_after_a_failed_batch_gives_exact_results(spark, scratch):
+    import pytest
+
+    from quarry.streaming.runner import batch_folder, run_partial_aggregates
+    tables = os.path.join(scratch, "tables")
+    _append(spark, tables, "station_status", FIRST + SECOND)
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    failing = {"left": 1}
+
+    def partial(batch):
+        result = S.full_reading_counts(batch, "2 seconds")
+        if failing["left"]:
+            failing["left"] -= 1
+            # leave the output of a crashed attempt behind, then fail the batch
+            result.write.parquet(batch_folder(out, 0, "a-crashed"))
+            raise RuntimeError("simulated task failure")
+        return result
+
+    with pytest.raises(Exception):
+        run_partial_aggregates(stream_table(spark, tables, "station_status"), partial, out, chk)
+    run_partial_aggregates(stream_table(spark, tables, "station_status"), partial, out, chk)
+    got = bag(J.full_reading_counts_result(spark, out))
+    assert got == bag(S.full_reading_counts(frame(spark, "station_status", FIRST + SECOND)))
