@@ -7,24 +7,38 @@ from pyspark.sql import functions as F
 
 
 def step_frames(readings: DataFrame, key: str, time_col: str, value_col: str,
-                step: int, size: int) -> DataFrame:
+                step: int, size: int, bucket_width: int = 86400) -> DataFrame:
     """Every frame of ``size`` readings at exactly t, t + step, ..., t + (size-1)*step.
 
-    ``readings`` must hold one reading per (key, time). Each reading is sent to the
-    frames it can belong to (``size`` copies) and frames are assembled by grouping on
-    (key, start), a key with many distinct values, so one long series spreads over all
-    tasks. A reading off the step grid only meets frames whose times match it exactly.
+    Readings are partitioned once by (key, time bucket); the few readings at the start
+    of a bucket are also copied to the previous bucket so frames crossing the boundary
+    are complete there. Inside a bucket, repeated times keep their greatest value and
+    the value at exactly t + i*step is read with a range window of fixed offset, so a
+    reading off the step grid only meets frames whose times match it exactly. One long
+    series is spread over all its buckets instead of landing in one task.
     Returns (key, start, vals) for complete frames, vals in time order.
     """
-    offsets = F.explode(F.sequence(F.lit(0), F.lit(size - 1))).alias("__pos")
-    spread = readings.select(key, time_col, value_col, offsets)
-    spread = spread.withColumn("__start", F.col(time_col) - F.col("__pos") * F.lit(step))
-    slots = [F.max(F.when(F.col("__pos") == i, F.col(value_col))).alias(f"__v{i}")
-             for i in range(size)]
-    framed = spread.groupBy(key, "__start").agg(F.count(F.lit(1)).alias("__n"), *slots)
-    return (framed.where(F.col("__n") == size)
-            .select(key, F.col("__start").alias("start"),
-                    F.array(*[F.col(f"__v{i}") for i in range(size)]).alias("vals")))
+    span = (size - 1) * step
+    width = max(bucket_width, span, 1)
+    home = F.floor(F.col(time_col) / width)
+    near_start = (F.col(time_col) - home * width) < span
+    buckets = F.when(near_start, F.array(home, home - 1)).otherwise(F.array(home))
+    spread = (readings.select(key, time_col, value_col, home.alias("__home"),
+                              F.explode(buckets).alias("__b"))
+              .repartition(key, "__b"))
+    # The partitioning above already groups every (key, bucket), so this needs no shuffle.
+    deduped = (spread.groupBy(key, "__b", time_col)
+               .agg(F.max(value_col).alias("__v"), F.max(F.col("__home") == F.col("__b")).alias("__own")))
+    ordered = Window.partitionBy(key, "__b").orderBy(time_col)
+    ahead = [F.max("__v").over(ordered.rangeBetween(i * step, i * step)).alias(f"__v{i}")
+             for i in range(1, size)]
+    framed = deduped.select(key, time_col, "__own", "__v", *ahead)
+    values = [F.col("__v")] + [F.col(f"__v{i}") for i in range(1, size)]
+    complete = F.col("__own")
+    for v in values[1:]:
+        complete = complete & v.isNotNull()
+    return framed.where(complete).select(key, F.col(time_col).alias("start"),
+                                         F.array(*values).alias("vals"))
 
 
 def strictly_increasing(vals: str) -> F.Column:

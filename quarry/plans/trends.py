@@ -11,17 +11,12 @@ from quarry.sources.sinks import write_text
 from quarry.sources.tables import read_table
 
 
-def readings_per_instant(series: DataFrame) -> DataFrame:
-    """One reading per (sensor, time): the greatest known value; null-only times vanish."""
-    return (series.where(F.col("value").isNotNull())
-            .groupBy("sensor_id", "epoch_seconds").agg(F.max("value").alias("value")))
-
-
 def increasing_runs(series: DataFrame, step: int = 60, size: int = 3) -> DataFrame:
     """Every complete frame of ``size`` readings ``step`` seconds apart whose values
     strictly increase; frames overlap."""
-    frames = step_frames(readings_per_instant(series), "sensor_id", "epoch_seconds", "value",
-                         step, size)
+    known = series.where(F.col("value").isNotNull()).select("sensor_id", "epoch_seconds", "value")
+    # Repeated times keep their greatest value inside step_frames, within its one shuffle.
+    frames = step_frames(known, "sensor_id", "epoch_seconds", "value", step, size)
     return (frames.where(strictly_increasing("vals"))
             .select("sensor_id", F.col("start").alias("start_seconds"), "vals"))
 

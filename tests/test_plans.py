@@ -45,3 +45,8 @@ def test_top_k_does_not_sort_everything(spark, tiny_tables):
 def test_top_values_need_no_window(spark, tiny_tables):
     plan = _plan(sensors.reading_top_values_from_tables(spark, tiny_tables))
     assert "TakeOrderedAndProject" in plan and "Window" not in plan
+
+
+def test_increasing_runs_shuffle_once(spark, tiny_tables):
+    plan = _plan(trends.increasing_runs_from_tables(spark, tiny_tables))
+    assert plan.count("Exchange hashpartitioning") == 1
