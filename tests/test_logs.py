@@ -39,3 +39,13 @@ def test_estimate_is_close_and_hits_sum_to_search(spark, small_tables):
 def test_estimate_is_zero_without_matches(spark):
     df = frame(spark, "access_log", [("nothing here",)])
     assert rows(L.distinct_clients_estimate(df)) == [(0.0,)]
+
+
+def test_estimate_within_five_percent_for_small_and_medium_counts(spark):
+    for clients in (1, 2, 7, 37, 150, 999, 4000):
+        # Made-up log lines: one matching line per client, plus repeats.
+        df = spark.range(clients * 2).selectExpr(
+            "concat('10.', cast(id % " + str(clients) + " as string), ' - - \"GET "
+            "http://www.lumasearch.example/ HTTP/1.1\"') AS line")
+        estimate = L.distinct_clients_estimate(df).first()[0]
+        assert abs(estimate - clients) <= 0.05 * clients, (clients, estimate)
