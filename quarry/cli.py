@@ -13,7 +13,8 @@ Commands
   run JOB --tables DIR [--out PATH]
                                  run a batch job over a folder of tables and write its
                                  result (text, CSV or one file, as the job calls for)
-  stream JOB --tables DIR --out PATH --checkpoint PATH [--interval SEC] [--timeout SEC]
+  stream JOB (--tables DIR | --socket HOST:PORT) --out PATH --checkpoint PATH
+         [--interval SEC] [--timeout SEC] [--max-files-per-trigger N]
                                  run a streaming job; without --interval it processes
                                  what is available and stops, and a rerun resumes
 """
@@ -32,6 +33,7 @@ from quarry.sources.sinks import write_csv, write_single_text_file, write_table,
 from quarry.sources.tables import SCHEMAS, read_table
 from quarry.streaming import jobs as streams
 from quarry.sources.text import read_reviews_csv
+from quarry.streaming.sources import socket_lines
 from quarry.streaming.sources import stream_table as stream_source
 from quarry.streaming.sources import stream_table_lines as stream_source_lines
 
@@ -147,10 +149,20 @@ def _trigger(interval: float | None) -> dict | None:
     return {"processingTime": f"{interval} seconds"} if interval else None
 
 
-def run_stream(spark: SparkSession, job: str, tables: str, out: str, checkpoint: str,
+def run_stream(spark: SparkSession, job: str, tables: str | None, out: str, checkpoint: str,
                interval: float | None, timeout: float | None,
-               max_files: int | None = None) -> None:
+               max_files: int | None = None, socket: str | None = None) -> None:
     trigger = _trigger(interval)
+    if socket:
+        if job not in ("stream_tokens", "stream_word_counts"):
+            raise SystemExit("--socket serves the text-line jobs stream_tokens and stream_word_counts")
+        if not interval:
+            raise SystemExit("a socket cannot replay its lines; give --interval")
+        host, port = socket.rsplit(":", 1)
+        lines = socket_lines(spark, host, int(port))
+        job_fn = streams.stream_tokens if job == "stream_tokens" else streams.stream_word_counts
+        job_fn(lines, out, checkpoint, trigger=trigger, timeout=timeout)
+        return
 
     def stream_table(spark_: SparkSession, folder: str, name: str):
         return stream_source(spark_, folder, name, max_files)
@@ -226,7 +238,8 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--out")
     s = sub.add_parser("stream")
     s.add_argument("job")
-    s.add_argument("--tables", required=True)
+    s.add_argument("--tables")
+    s.add_argument("--socket", help="HOST:PORT of a text socket, for the text-line jobs")
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--interval", type=float, default=None)
@@ -252,8 +265,10 @@ def main(argv: list[str] | None = None) -> None:
         else:
             result.show(20, truncate=False)
     else:
+        if not args.tables and not args.socket:
+            parser.error("stream needs --tables or --socket")
         run_stream(spark, args.job, args.tables, args.out, args.checkpoint, args.interval,
-                   args.timeout, args.max_files_per_trigger)
+                   args.timeout, args.max_files_per_trigger, args.socket)
     spark.stop()
 
 

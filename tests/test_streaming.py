@@ -217,3 +217,11 @@ def test_restart_after_a_failed_batch_gives_exact_results(spark, scratch):
     run_partial_aggregates(stream_table(spark, tables, "station_status"), partial, out, chk)
     got = bag(J.full_reading_counts_result(spark, out))
     assert got == bag(S.full_reading_counts(frame(spark, "station_status", FIRST + SECOND)))
+
+
+def test_socket_source_is_a_line_stream(spark):
+    from quarry.streaming.sources import socket_lines
+    # Building the stream opens nothing; a connection is made only when a query starts.
+    lines = socket_lines(spark, "localhost", 9)
+    assert lines.isStreaming and lines.columns == ["line"]
+    assert J.space_tokens(lines).columns == ["token"]
