@@ -1,4 +1,4 @@
-"""Connected components of many small graphs at once, by min-label propagation."""
+"""Connected components of many small graphs at once, by semi-naive min-label propagation."""
 
 from __future__ import annotations
 
@@ -13,38 +13,47 @@ def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst:
     """Label every vertex with the smallest vertex id of its component.
 
     ``edges`` lists undirected edges (src, dst) inside graphs identified by
-    ``graph_keys``; each graph is labelled on its own. Each round sends every vertex's
-    label to its neighbours and keeps the minimum; it stops when a round changes
-    nothing. Every round's labels are written as a reliable checkpoint in the shared
-    checkpoint folder, so a lost executor re-reads the last round instead of
-    recomputing all of them, and the plan never grows with the number of rounds.
+    ``graph_keys``; each graph is labelled on its own. Every vertex starts with the
+    smallest of its own id and its neighbours' ids. After that only vertices whose label
+    changed send it on, so each round's work follows the shrinking frontier rather than
+    the whole graph; improvements are kept in a separate, small table. The edges, the
+    starting labels and every round's improvements are reliable checkpoints in the
+    shared checkpoint folder, so the plan never grows with the number of rounds and a
+    lost executor re-reads them instead of recomputing earlier rounds.
     Returns (graph_keys..., vertex, component).
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    both = (edges.select(*graph_keys, F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(*graph_keys, F.col(dst).alias("a"), F.col(src).alias("b")))
+    keys = list(graph_keys)
+    both = (edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b"))
+            .unionByName(edges.select(*keys, F.col(dst).alias("a"), F.col(src).alias("b")))
             .where(F.col("a") != F.col("b"))
-            .distinct())
-    both = both.checkpoint()
-    # Start from the smallest of each vertex's own id and its neighbours' ids.
-    labels = (both.groupBy(*graph_keys, "a").agg(F.min("b").alias("__mb"))
-              .select(*graph_keys, F.col("a").alias("vertex"),
-                      F.least(F.col("a"), F.col("__mb")).alias("component")))
-    labels = labels.checkpoint()
+            .distinct()
+            .checkpoint())
+    start = (both.groupBy(*keys, "a").agg(F.min("b").alias("__mb"))
+             .select(*keys, F.col("a").alias("vertex"),
+                     F.least(F.col("a"), F.col("__mb")).alias("component"))
+             .checkpoint())
+    # Neighbours already saw each vertex's own id; only labels taken from a neighbour are
+    # news to the rest of the component.
+    frontier = start.where(F.col("component") < F.col("vertex"))
+    best = start.where(F.lit(False))
     for _ in range(max_iterations):
-        sent = (both.join(labels.withColumnRenamed("vertex", "a"), [*graph_keys, "a"])
-                .select(*graph_keys, F.col("b").alias("vertex"), "component",
-                        F.lit(False).alias("__own")))
-        own = labels.select(*graph_keys, "vertex", "component", F.lit(True).alias("__own"))
-        # The new label and the previous one come out of the same aggregate, so spotting
-        # a change needs no extra join.
-        updated = (sent.unionByName(own).groupBy(*graph_keys, "vertex")
-                   .agg(F.min("component").alias("component"),
-                        F.min(F.when(F.col("__own"), F.col("component"))).alias("__previous"))
-                   .checkpoint())
-        changed = updated.where(F.col("component") < F.col("__previous")).limit(1).count()
-        labels = updated.drop("__previous")
-        if changed == 0:
+        offers = (frontier.select(*keys, F.col("vertex").alias("a"), "component")
+                  .join(both, [*keys, "a"])
+                  .groupBy(*keys, F.col("b").alias("vertex"))
+                  .agg(F.min("component").alias("__offer")))
+        current = (offers.join(start.withColumnRenamed("component", "__start"), [*keys, "vertex"])
+                   .join(best.withColumnRenamed("component", "__best"), [*keys, "vertex"], "left"))
+        improved = (current
+                    .where(F.col("__offer") < F.least("__start", F.coalesce("__best", "__start")))
+                    .select(*keys, "vertex", F.col("__offer").alias("component"))
+                    .checkpoint())
+        if improved.limit(1).count() == 0:
             break
-    return labels
+        best = (best.unionByName(improved).groupBy(*keys, "vertex")
+                .agg(F.min("component").alias("component")).checkpoint())
+        frontier = improved
+    return (start.join(best.withColumnRenamed("component", "__best"), [*keys, "vertex"], "left")
+            .select(*keys, "vertex",
+                    F.least("component", F.coalesce("__best", "component")).alias("component")))

@@ -91,3 +91,32 @@ def test_runs_and_gaps_match_brute_force(spark, rows_):
         times = sorted(t for k, t in best if k == s)
         gaps += [(s, a, b) for a, b in zip(times, times[1:]) if b - a > 60]
     assert bag(T.series_gaps(df, bucket_width=100)) == sorted(gaps, key=repr)
+
+
+graphs = st.lists(st.tuples(st.sampled_from([0, 1, 2]), st.integers(0, 12), st.integers(0, 12)),
+                  max_size=30)
+
+
+@SETTINGS
+@given(edge_rows=graphs)
+def test_components_match_union_find(spark, edge_rows):
+    from quarry.operators.graph import connected_components
+    edges = spark.createDataFrame(edge_rows, "g int, a long, b long")
+    want = []
+    for g in {r[0] for r in edge_rows}:
+        parent = {}
+
+        def find(x):
+            while parent.setdefault(x, x) != x:
+                x = parent[x]
+            return x
+        vertices = set()
+        for gg, a, b in edge_rows:
+            if gg == g and a != b:
+                vertices.update((a, b))
+                parent[find(a)] = find(b)
+        groups = {}
+        for v in vertices:
+            groups.setdefault(find(v), []).append(v)
+        want += [(g, v, min(members)) for members in groups.values() for v in members]
+    assert bag(connected_components(edges, ["g"], "a", "b")) == sorted(want, key=repr)
