@@ -10,6 +10,8 @@ Commands
                                  headed review CSV into a typed Parquet table
   ingest-stations TABLE [--a PATH] [--b PATH] [--c PATH]
                                  station readings in layouts a, b and c into one table
+  explain JOB --tables DIR        print the formatted physical plan of a batch job
+                                 (pushed filters, read columns, shuffles, joins)
   run JOB --tables DIR [--out PATH]
                                  run a batch job over a folder of tables and write its
                                  result (text, CSV or one file, as the job calls for)
@@ -232,6 +234,9 @@ def main(argv: list[str] | None = None) -> None:
     ist.add_argument("--a")
     ist.add_argument("--b")
     ist.add_argument("--c")
+    e = sub.add_parser("explain")
+    e.add_argument("job", choices=sorted(BATCH_JOBS))
+    e.add_argument("--tables", required=True)
     r = sub.add_parser("run")
     r.add_argument("job", choices=sorted(BATCH_JOBS))
     r.add_argument("--tables", required=True)
@@ -257,6 +262,8 @@ def main(argv: list[str] | None = None) -> None:
         ingest_reviews_csv(spark, args.reviews_csv, args.table)
     elif args.command == "ingest-stations":
         ingest_station_layouts(spark, args.table, args.a, args.b, args.c)
+    elif args.command == "explain":
+        BATCH_JOBS[args.job][0](spark, args.tables).explain("formatted")
     elif args.command == "run":
         fn, how = BATCH_JOBS[args.job]
         result = fn(spark, args.tables)
