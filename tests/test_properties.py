@@ -120,3 +120,26 @@ def test_components_match_union_find(spark, edge_rows):
             groups.setdefault(find(v), []).append(v)
         want += [(g, v, min(members)) for members in groups.values() for v in members]
     assert bag(connected_components(edges, ["g"], "a", "b")) == sorted(want, key=repr)
+
+
+instants = [dt.datetime(2025, 3, 3, 8, 0), dt.datetime(2025, 3, 3, 8, 5),
+            dt.datetime(2025, 3, 3, 8, 10)]
+status_rows = st.lists(st.tuples(st.integers(1, 6), st.sampled_from(instants),
+                                 st.sampled_from([0, 1, 2]), st.sampled_from([0, 0, 3, None])),
+                       max_size=30)
+neighbour_lists = st.one_of(st.none(), st.lists(st.integers(1, 9), max_size=4))
+
+
+@SETTINGS
+@given(status=status_rows, lists=st.lists(neighbour_lists, min_size=5, max_size=5))
+def test_full_neighborhoods_match_definition(spark, status, lists):
+    from quarry.plans import stations as S
+    register = [(i + 1, 7.0, 45.0, f"s{i + 1}", nbs) for i, nbs in enumerate(lists)]
+    known = {r[0] for r in register}
+    full = {(s, t) for s, t, _, f in status if f == 0 and s in known}
+    listed = {r[0]: r[4] for r in register}
+    want = [(s, t, u, f) for s, t, u, f in status
+            if f == 0 and listed.get(s) and all((n, t) in full for n in listed[s])]
+    got = bag(S.full_neighborhoods(frame(spark, "station_status", status),
+                                   frame(spark, "stations", register)))
+    assert got == sorted(want, key=repr)
