@@ -143,3 +143,38 @@ def test_full_neighborhoods_match_definition(spark, status, lists):
     got = bag(S.full_neighborhoods(frame(spark, "station_status", status),
                                    frame(spark, "stations", register)))
     assert got == sorted(want, key=repr)
+
+
+views_ = st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]),
+                            st.sampled_from(["m1", "m2", "m3", "m4", "m9"])), max_size=30)
+prefs_ = st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]),
+                            st.sampled_from(["Comedy", "comedy", "Drama", "War"])), max_size=8)
+
+
+@SETTINGS
+@given(views=views_, prefs=prefs_)
+def test_viewing_profiles_match_definition(spark, views, prefs):
+    from quarry.plans import viewing as V
+    catalogue = [("m1", "t", "Comedy"), ("m2", "t", "Drama"), ("m2", "t", "Drama"),
+                 ("m3", "t", None), ("m4", "t", "War")]
+    genres = {}
+    for movie, _, genre in catalogue:
+        genres.setdefault(movie, []).append(genre)
+    liked = set(prefs)
+    per_user = {}
+    per_pair = {}
+    for user, movie in views:
+        for genre in genres.get(movie, []):
+            is_liked = genre is not None and (user, genre) in liked
+            total, unliked = per_user.get(user, (0, 0))
+            per_user[user] = (total + 1, unliked + (not is_liked))
+            if genre is not None:
+                per_pair[(user, genre)] = per_pair.get((user, genre), 0) + 1
+    watched = frame(spark, "watched_movies", [(u, m, "202406010100", None) for u, m in views])
+    args = (watched, frame(spark, "movies", catalogue), frame(spark, "preferences", prefs))
+    want = sorted(((u, t, n) for u, (t, n) in per_user.items() if n > 0.5 * t), key=repr)
+    assert bag(V.misleading_profiles(*args)) == want
+    selected = {u for u, _, _ in want}
+    want_genres = sorted(((u, g, n) for (u, g), n in per_pair.items()
+                          if u in selected and (u, g) not in liked and n >= 2), key=repr)
+    assert bag(V.misleading_genres(*args, min_views=2)) == want_genres
