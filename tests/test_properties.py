@@ -178,3 +178,28 @@ def test_viewing_profiles_match_definition(spark, views, prefs):
     want_genres = sorted(((u, g, n) for (u, g), n in per_pair.items()
                           if u in selected and (u, g) not in liked and n >= 2), key=repr)
     assert bag(V.misleading_genres(*args, min_views=2)) == want_genres
+
+
+stream_rows = st.lists(st.tuples(st.integers(1, 4), st.integers(0, 20),
+                                 st.sampled_from([0, 0, 1, 5, None])), min_size=1, max_size=25)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows_=stream_rows, cuts=st.integers(1, 3))
+def test_window_stream_equals_batch_for_any_arrival_split(spark, tmp_path_factory, rows_, cuts):
+    import os
+
+    from quarry.plans import stations as S
+    from quarry.streaming import jobs as J
+    from quarry.streaming.sources import stream_table
+    base = str(tmp_path_factory.mktemp("split"))
+    tables, out, chk = (os.path.join(base, n) for n in ("tables", "out", "chk"))
+    status = [(s, dt.datetime(2025, 3, 3, 8, 0) + dt.timedelta(seconds=sec), 1, f)
+              for s, sec, f in rows_]
+    size = -(-len(status) // cuts)
+    for i in range(0, len(status), size):
+        frame(spark, "station_status", status[i:i + size]).coalesce(1).write.mode("append") \
+            .parquet(os.path.join(tables, "station_status.parquet"))
+        J.full_reading_counts(stream_table(spark, tables, "station_status"), out, chk)
+    got = bag(J.full_reading_counts_result(spark, out))
+    assert got == bag(S.full_reading_counts(frame(spark, "station_status", status)))
