@@ -21,8 +21,9 @@ DEFAULT_CUTOFF = dt.datetime(2025, 5, 7, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _cutoff_literal(cutoff: dt.datetime | str) -> F.Column:
+    """The cutoff instant as a timestamp literal; values without an offset are UTC."""
     if isinstance(cutoff, str):
-        return F.to_timestamp(F.lit(cutoff))
+        cutoff = dt.datetime.fromisoformat(cutoff)
     if cutoff.tzinfo is None:
         cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
     return F.timestamp_micros(F.lit(int(cutoff.timestamp() * 1_000_000)))

@@ -43,3 +43,15 @@ def test_swings_skip_zero_maximum(spark):
     extremes = bag(P.stock_window_extremes(ticks))
     assert (t(30), t(60), "A", 10.0, 9.96, 2) in extremes
     assert (t(0), t(30), "Z", 0.0, 0.0, 2) in extremes
+
+
+def test_cutoff_text_is_utc_whatever_the_session_zone(spark):
+    ticks = frame(spark, "stock_ticks", [(dt.datetime(2025, 5, 6, 23, 0), "S", 1.0),
+                                         (dt.datetime(2025, 5, 7, 1, 0), "S", 2.0)])
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [tuple(r) for r in P.price_history_bounds(ticks, "2025-05-07 00:00:00").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [("S", 1.0, 1.0)]
