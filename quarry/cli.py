@@ -10,6 +10,9 @@ Commands
                                  headed review CSV into a typed Parquet table
   ingest-stations TABLE [--a PATH] [--b PATH] [--c PATH]
                                  station readings in layouts a, b and c into one table
+  quarantine --tables DIR --usable PATH --quarantined PATH
+                                 split station readings into usable rows and
+                                 quarantined rows with their reason, as two tables
   explain JOB --tables DIR        print the formatted physical plan of a batch job
                                  (pushed filters, read columns, shuffles, joins)
   run JOB --tables DIR [--out PATH]
@@ -234,6 +237,10 @@ def main(argv: list[str] | None = None) -> None:
     ist.add_argument("--a")
     ist.add_argument("--b")
     ist.add_argument("--c")
+    qa = sub.add_parser("quarantine")
+    qa.add_argument("--tables", required=True)
+    qa.add_argument("--usable", required=True)
+    qa.add_argument("--quarantined", required=True)
     e = sub.add_parser("explain")
     e.add_argument("job", choices=sorted(BATCH_JOBS))
     e.add_argument("--tables", required=True)
@@ -262,6 +269,10 @@ def main(argv: list[str] | None = None) -> None:
         ingest_reviews_csv(spark, args.reviews_csv, args.table)
     elif args.command == "ingest-stations":
         ingest_station_layouts(spark, args.table, args.a, args.b, args.c)
+    elif args.command == "quarantine":
+        stations.write_quarantine_split(read_table(spark, args.tables, "station_status"),
+                                        read_table(spark, args.tables, "stations"),
+                                        args.usable, args.quarantined)
     elif args.command == "explain":
         BATCH_JOBS[args.job][0](spark, args.tables).explain("formatted")
     elif args.command == "run":

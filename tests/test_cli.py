@@ -53,3 +53,15 @@ def test_stream_command_resumes(spark, scratch):
     run_stream(spark, "full_reading_counts", tables, out, chk, None, None, max_files=1)
     run_stream(spark, "full_reading_counts", tables, out, chk, None, None, max_files=1)
     assert [tuple(r)[2] for r in full_reading_counts_result(spark, out).collect()] == [2]
+
+
+def test_quarantine_split_keeps_every_row(spark, scratch, tiny_tables):
+    from quarry.plans import stations as S
+    from quarry.sources.tables import read_table
+    usable, quarantined = os.path.join(scratch, "usable"), os.path.join(scratch, "quarantined")
+    status = read_table(spark, tiny_tables, "station_status")
+    S.write_quarantine_split(status, read_table(spark, tiny_tables, "stations"), usable, quarantined)
+    n_usable = spark.read.parquet(usable).count()
+    n_quarantined = spark.read.parquet(quarantined).count()
+    assert n_usable + n_quarantined == status.count() and n_quarantined > 0
+    assert spark.read.parquet(quarantined).columns[-1] == "reason"
