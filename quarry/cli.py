@@ -156,7 +156,8 @@ def _trigger(interval: float | None) -> dict | None:
 
 def run_stream(spark: SparkSession, job: str, tables: str | None, out: str, checkpoint: str,
                interval: float | None, timeout: float | None,
-               max_files: int | None = None, socket: str | None = None) -> None:
+               max_files: int | None = None, socket: str | None = None,
+               bounds_table: str | None = None) -> None:
     trigger = _trigger(interval)
     if socket:
         if job not in ("stream_tokens", "stream_word_counts"):
@@ -188,11 +189,13 @@ def run_stream(spark: SparkSession, job: str, tables: str | None, out: str, chec
         streams.window_extremes(stream_table(spark, tables, "stock_ticks"), out, checkpoint,
                                 size, slide, trigger=trigger, timeout=timeout)
     elif job in ("price_anomalies", "price_anomalies_sliding"):
-        bounds = spark.read.parquet(f"{out}-bounds") if _exists(spark, f"{out}-bounds") else None
-        if bounds is None:
+        # Historical bounds are a static table: the one given, or one written beside the
+        # output on the first run and reused by every restart.
+        bounds_path = bounds_table or f"{out}-bounds"
+        if not _exists(spark, bounds_path):
             prices.write_history_bounds(prices.price_history_bounds_from_tables(spark, tables),
-                                        f"{out}-bounds")
-            bounds = spark.read.parquet(f"{out}-bounds")
+                                        bounds_path)
+        bounds = spark.read.parquet(bounds_path)
         slide = "5 seconds" if job.endswith("sliding") else None
         streams.price_anomalies(stream_table(spark, tables, "stock_ticks"), bounds, out,
                                 checkpoint, "10 seconds", slide, trigger=trigger, timeout=timeout)
@@ -256,6 +259,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--interval", type=float, default=None)
     s.add_argument("--timeout", type=float, default=None)
+    s.add_argument("--bounds", help="historical price bounds table for the anomaly jobs")
     s.add_argument("--max-files-per-trigger", type=int, default=None,
                    help="bound the files read per micro-batch")
     args = parser.parse_args(argv)
@@ -286,7 +290,7 @@ def main(argv: list[str] | None = None) -> None:
         if not args.tables and not args.socket:
             parser.error("stream needs --tables or --socket")
         run_stream(spark, args.job, args.tables, args.out, args.checkpoint, args.interval,
-                   args.timeout, args.max_files_per_trigger, args.socket)
+                   args.timeout, args.max_files_per_trigger, args.socket, args.bounds)
     spark.stop()
 
 
