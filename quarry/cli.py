@@ -30,6 +30,7 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.plans import baskets, forum, logs, prices, sensors, stations, trends, viewing, words
 from quarry.plans.ingest import ingest_reviews_csv, ingest_station_layouts
@@ -157,8 +158,25 @@ def _trigger(interval: float | None) -> dict | None:
 def run_stream(spark: SparkSession, job: str, tables: str | None, out: str, checkpoint: str,
                interval: float | None, timeout: float | None,
                max_files: int | None = None, socket: str | None = None,
-               bounds_table: str | None = None) -> None:
+               bounds_table: str | None = None, live_watermark: str | None = None) -> None:
     trigger = _trigger(interval)
+    if live_watermark:
+        # Each window written once, when the watermark passes it; later rows are dropped.
+        if job == "full_reading_counts":
+            streams.live_full_reading_counts(stream_source(spark, tables, "station_status", max_files),
+                                             out, checkpoint, watermark=live_watermark,
+                                             trigger=trigger, timeout=timeout)
+        elif job == "stock_window_extremes":
+            ticks = stream_source(spark, tables, "stock_ticks", max_files)
+            streams.live_window_aggregate(
+                ticks.where(F.col("price").isNotNull()),
+                {"max_price": F.max("price"), "min_price": F.min("price"),
+                 "ticks": F.count("price")},
+                out, checkpoint, "30 seconds", keys=("stock_id",), watermark=live_watermark,
+                trigger=trigger, timeout=timeout)
+        else:
+            raise SystemExit("--live-watermark serves full_reading_counts and stock_window_extremes")
+        return
     if socket:
         if job not in ("stream_tokens", "stream_word_counts"):
             raise SystemExit("--socket serves the text-line jobs stream_tokens and stream_word_counts")
@@ -260,6 +278,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--interval", type=float, default=None)
     s.add_argument("--timeout", type=float, default=None)
     s.add_argument("--bounds", help="historical price bounds table for the anomaly jobs")
+    s.add_argument("--live-watermark",
+                   help="e.g. '10 minutes': emit each window once it closes; drop later rows")
     s.add_argument("--max-files-per-trigger", type=int, default=None,
                    help="bound the files read per micro-batch")
     args = parser.parse_args(argv)
@@ -290,7 +310,8 @@ def main(argv: list[str] | None = None) -> None:
         if not args.tables and not args.socket:
             parser.error("stream needs --tables or --socket")
         run_stream(spark, args.job, args.tables, args.out, args.checkpoint, args.interval,
-                   args.timeout, args.max_files_per_trigger, args.socket, args.bounds)
+                   args.timeout, args.max_files_per_trigger, args.socket, args.bounds,
+                   args.live_watermark)
     spark.stop()
 
 

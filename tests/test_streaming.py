@@ -225,3 +225,27 @@ def test_socket_source_is_a_line_stream(spark):
     lines = socket_lines(spark, "localhost", 9)
     assert lines.isStreaming and lines.columns == ["line"]
     assert J.space_tokens(lines).columns == ["token"]
+
+
+def test_live_sliding_windows_per_key_equal_batch_once_closed(spark, scratch):
+    from pyspark.sql import functions as F
+    tables = os.path.join(scratch, "tables")
+    out, chk = os.path.join(scratch, "live"), os.path.join(scratch, "chk")
+    ticks = [(ts(1), "A", 10.0), (ts(4), "A", 12.0), (ts(6), "B", 5.0), (ts(9), "A", 11.0),
+             (ts(12), "B", 6.0), (ts(13), "A", None)]
+    _append(spark, tables, "stock_ticks", ticks)
+    aggs = {"max_price": F.max("price"), "min_price": F.min("price"),
+            "ticks": F.count("price")}
+    run = lambda: J.live_window_aggregate(
+        stream_table(spark, tables, "stock_ticks").where(F.col("price").isNotNull()),
+        aggs, out, chk, "10 seconds", "5 seconds", keys=("stock_id",), watermark="1 second")
+    run()
+    _append(spark, tables, "stock_ticks", [(ts(60), "C", 1.0)])   # closes every window above
+    run()
+    _append(spark, tables, "stock_ticks", [(ts(61), "C", 1.0)])
+    run()
+    from quarry.plans import prices as P
+    batch = [r for r in bag(P.window_extremes(frame(spark, "stock_ticks", ticks), "10 seconds",
+                                              "5 seconds"))]
+    got = [r for r in bag(spark.read.parquet(out)) if r[2] != "C"]
+    assert got == batch
