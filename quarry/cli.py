@@ -13,13 +13,14 @@ Commands
   quarantine --tables DIR --usable PATH --quarantined PATH
                                  split station readings into usable rows and
                                  quarantined rows with their reason, as two tables
-  explain JOB --tables DIR        print the formatted physical plan of a batch job
+  explain JOB --tables DIR       print the formatted physical plan of a batch job
                                  (pushed filters, read columns, shuffles, joins)
   run JOB --tables DIR [--out PATH]
                                  run a batch job over a folder of tables and write its
                                  result (text, CSV or one file, as the job calls for)
   stream JOB (--tables DIR | --socket HOST:PORT) --out PATH --checkpoint PATH
          [--interval SEC] [--timeout SEC] [--max-files-per-trigger N]
+         [--bounds PATH] [--live-watermark DURATION]
                                  run a streaming job; without --interval it processes
                                  what is available and stops, and a rerun resumes
 """
