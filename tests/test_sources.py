@@ -86,3 +86,32 @@ def test_console_sink_runs_each_batch(spark, scratch):
         handle.write("first line\nsecond line\n")
     query = run_console(stream_lines(spark, folder), num_rows=10)
     assert sum(p["numInputRows"] for p in query.recentProgress) == 2
+
+
+def test_csv_export_round_trip(spark, scratch, tiny_tables):
+    from quarry.plans import stations as S
+    from quarry.sources.tables import read_table
+    result = S.critical_timeslots(read_table(spark, tiny_tables, "station_status"),
+                                  read_table(spark, tiny_tables, "stations"))
+    path = os.path.join(scratch, "ct")
+    S.write_critical_timeslots(result, path)
+    back = (spark.read.schema(result.schema).option("header", True).option("escape", '"')
+            .csv(path))
+    assert bag(back) == bag(result)
+    first_line = open(sorted(glob.glob(os.path.join(path, "part-*")))[0]).readline().strip()
+    assert first_line == "station,dayofweek,hour,longitude,latitude,criticality"
+
+
+def test_question_lines_round_trip(spark, scratch):
+    from quarry.plans import forum as Q
+    # Made-up forum posts for the test, with awkward text.
+    posts = frame(spark, "forum_posts", [
+        ("Q1", "question", None, None, 'a "quoted", comma\nand a line break'),
+        ("A1", "answer", "Q1", None, "ñ, ü and ß"),
+        ("A2", "answer", "Q7", None, None)])
+    result = Q.questions_with_answers(posts)
+    path = os.path.join(scratch, "qa")
+    Q.write_questions_with_answers(result, path)
+    back = read_lines(spark, path).select(F.from_json("line", result.schema).alias("r")) \
+        .select("r.*")
+    assert bag(back) == bag(result)
