@@ -115,3 +115,22 @@ def test_question_lines_round_trip(spark, scratch):
     back = read_lines(spark, path).select(F.from_json("line", result.schema).alias("r")) \
         .select("r.*")
     assert bag(back) == bag(result)
+
+
+def test_sorted_text_output_stays_in_order_across_part_files(spark, scratch):
+    import datetime as dt
+
+    from quarry.plans import sensors as S
+    rows_ = [(f"s{i:03d}", dt.date(2024, 1, 1 + d), 60.0 + i)
+             for i in range(200) for d in range(i % 7 + 1)]
+    readings = frame(spark, "pm10_readings", rows_).repartition(8)
+    ranking = S.exceedance_ranking(readings)
+    path = os.path.join(scratch, "ranking")
+    S.write_exceedance_ranking(ranking, path)
+    lines = []
+    for part in sorted(glob.glob(os.path.join(path, "part-*"))):
+        with open(part, encoding="utf-8") as handle:
+            lines += [line.rstrip("\n") for line in handle]
+    assert lines == [f"{sensor},{n}" for sensor, n in (tuple(r) for r in ranking.collect())]
+    counts = [int(line.split(",")[1]) for line in lines]
+    assert counts == sorted(counts, reverse=True) and len(lines) == 200
