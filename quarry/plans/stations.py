@@ -175,11 +175,17 @@ def full_neighborhoods(status: DataFrame, stations: DataFrame) -> DataFrame:
     return selected.select("station_id", "ts", "used_slots", "free_slots")
 
 
-def full_station_clusters(status: DataFrame, stations: DataFrame) -> DataFrame:
+def full_station_clusters(status: DataFrame, stations: DataFrame,
+                          registered_only: bool = True) -> DataFrame:
     """Per instant, clusters of full stations linked through neighbour lists (either
     direction, any number of hops). Each station of a cluster of two or more gets the
-    cluster's smallest station id and its size."""
-    full = full_instants(status, stations)
+    cluster's smallest station id and its size. Neighbour lists come from the register;
+    with ``registered_only`` a listed station missing from the register is never full,
+    as in ``full_neighborhoods``."""
+    if registered_only:
+        full = full_instants(status, stations)
+    else:
+        full = full_readings(status).select("station_id", "ts").distinct()
     edges = (neighbor_edges(stations).where(F.col("neighbor") != F.col("station_id"))
              .join(full, "station_id", "inner")
              .join(full.withColumnRenamed("station_id", "neighbor"), ["neighbor", "ts"],

@@ -150,3 +150,16 @@ def test_hourly_occupancy_skips_offline_rows(spark):
     status = [(1, MON, 4, 2), (1, FRI, 2, 4), (1, MON, 0, 0), (1, MON4, None, 3)]
     got = rows(S.station_hourly_occupancy(frame(spark, "station_status", status)))
     assert got == [(1, 3, 2, 3.0, 3.0)]
+
+
+def test_clusters_with_unregistered_neighbours(spark):
+    # station 5 lists 2 and 99; 99 has readings but is not in the register
+    status = [(5, MON, 1, 0), (99, MON, 1, 0), (2, MON, 1, 0), (2, MON4, 1, 0), (99, MON4, 1, 0),
+              (5, MON4, 1, 0)]
+    df, register = frame(spark, "station_status", status), frame(spark, "stations", REGISTER)
+    only_registered = bag(S.full_station_clusters(df, register))
+    assert only_registered == sorted([(MON, 2, 2, 2), (MON, 5, 2, 2), (MON4, 2, 2, 2),
+                                      (MON4, 5, 2, 2)], key=repr)
+    every_station = bag(S.full_station_clusters(df, register, registered_only=False))
+    assert every_station == sorted([(t, s, 2, 3) for t in (MON, MON4) for s in (2, 5, 99)],
+                                   key=repr)
