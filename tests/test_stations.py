@@ -1,5 +1,4 @@
 import datetime as dt
-import itertools
 
 from quarry.operators.graph import connected_components
 from quarry.plans import stations as S
