@@ -65,3 +65,19 @@ def test_quarantine_split_keeps_every_row(spark, scratch, tiny_tables):
     n_quarantined = spark.read.parquet(quarantined).count()
     assert n_usable + n_quarantined == status.count() and n_quarantined > 0
     assert spark.read.parquet(quarantined).columns[-1] == "reason"
+
+
+def test_anomaly_stream_reuses_stored_bounds(spark, scratch, tiny_tables):
+    from quarry.cli import run_stream
+    from quarry.plans import prices as P
+    from quarry.sources.tables import read_table
+    from quarry.streaming.jobs import price_anomalies_result
+    bounds = os.path.join(scratch, "bounds")
+    ticks = read_table(spark, tiny_tables, "stock_ticks")
+    P.write_history_bounds(P.price_history_bounds(ticks), bounds)
+    out, chk = os.path.join(scratch, "out"), os.path.join(scratch, "chk")
+    run_stream(spark, "price_anomalies", tiny_tables, out, chk, None, None, bounds_table=bounds)
+    run_stream(spark, "price_anomalies", tiny_tables, out, chk, None, None, bounds_table=bounds)
+    got = sorted(tuple(r) for r in price_anomalies_result(spark, out).collect())
+    want = sorted(tuple(r) for r in P.price_anomalies(ticks, spark.read.parquet(bounds)).collect())
+    assert got == want and len(got) > 0
