@@ -1,59 +1,52 @@
-"""Connected components of many small graphs at once, by semi-naive min-label propagation."""
+"""Connected components of one large graph or many small ones, by randomised contraction."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst: str,
-                         max_iterations: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst: str) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
     ``edges`` lists undirected edges (src, dst) inside graphs identified by
-    ``graph_keys``; each graph is labelled on its own. Every vertex starts with the
-    smallest of its own id and its neighbours' ids. After that only vertices whose label
-    changed send it on, so each round's work follows the shrinking frontier rather than
-    the whole graph; improvements are kept in a separate, small table. The edges, the
-    starting labels and every round's improvements are reliable checkpoints in the
-    shared checkpoint folder, so the plan never grows with the number of rounds and a
-    lost executor re-reads them instead of recomputing earlier rounds.
-    Returns (graph_keys..., vertex, component).
+    ``graph_keys``; each graph is labelled on its own. Every round gives the vertices a
+    new random order and merges each into the first of itself and its neighbours. That
+    removes a constant share of the vertices whatever the graph's shape, so a long chain
+    takes a number of rounds that grows with the logarithm of its length. The loop ends
+    when no edge is left. The remaining edges and each round's merges are reliable
+    checkpoints in the shared checkpoint folder, so the plan never grows with the number of
+    rounds and a lost executor re-reads them.
+    Returns (graph_keys..., vertex, component). Vertices without an edge to another one,
+    such as those with only loops, are not listed.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(edges.sparkSession)
     keys = list(graph_keys)
-    both = (edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b"))
-            .unionByName(edges.select(*keys, F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b"))
-            .distinct()
-            .checkpoint())
-    start = (both.groupBy(*keys, "a").agg(F.min("b").alias("__mb"))
-             .select(*keys, F.col("a").alias("vertex"),
-                     F.least(F.col("a"), F.col("__mb")).alias("component"))
-             .checkpoint())
-    # Neighbours already saw each vertex's own id; only labels taken from a neighbour are
-    # news to the rest of the component.
-    frontier = start.where(F.col("component") < F.col("vertex"))
-    best = start.where(F.lit(False))
-    for _ in range(max_iterations):
-        offers = (frontier.select(*keys, F.col("vertex").alias("a"), "component")
-                  .join(both, [*keys, "a"])
-                  .groupBy(*keys, F.col("b").alias("vertex"))
-                  .agg(F.min("component").alias("__offer")))
-        current = (offers.join(start.withColumnRenamed("component", "__start"), [*keys, "vertex"])
-                   .join(best.withColumnRenamed("component", "__best"), [*keys, "vertex"], "left"))
-        improved = (current
-                    .where(F.col("__offer") < F.least("__start", F.coalesce("__best", "__start")))
-                    .select(*keys, "vertex", F.col("__offer").alias("component"))
-                    .checkpoint())
-        if improved.limit(1).count() == 0:
-            break
-        best = (best.unionByName(improved).groupBy(*keys, "vertex")
-                .agg(F.min("component").alias("component")).checkpoint())
-        frontier = improved
-    return (start.join(best.withColumnRenamed("component", "__best"), [*keys, "vertex"], "left")
-            .select(*keys, "vertex",
-                    F.least("component", F.coalesce("__best", "component")).alias("component")))
+    pairs = edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
+    left = (pairs.unionByName(pairs.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
+            .distinct().checkpoint())
+    merges: list[DataFrame] = []
+    while not left.isEmpty():
+
+        def placed(vertex: str, turn: int = len(merges)) -> Column:
+            return F.struct(F.xxhash64(vertex, F.lit(turn)).alias("order"), F.col(vertex).alias("id"))
+
+        into = (left.groupBy(*keys, "a").agg(F.min(placed("b")).alias("__first"))
+                .select(*keys, "a", F.least(placed("a"), "__first")["id"].alias("into")).checkpoint())
+        merges.append(into)
+        left = (left.join(into, [*keys, "a"]).select(*keys, F.col("into").alias("__a"), F.col("b").alias("a"))
+                .join(into, [*keys, "a"]).select(*keys, F.col("__a").alias("a"), F.col("into").alias("b"))
+                .where(F.col("a") != F.col("b")).distinct().checkpoint())
+    if not merges:
+        return left.select(*keys, F.col("a").alias("vertex"), F.col("b").alias("component"))
+    # Follow the merges back from the last round to the original vertices.
+    ends = merges.pop()
+    while merges:
+        later = ends.select(*keys, F.col("a").alias("into"), F.col("into").alias("__end"))
+        ends = (merges.pop().join(later, [*keys, "into"], "left")
+                .select(*keys, "a", F.coalesce("__end", "into").alias("into")))
+    ends = ends.checkpoint()
+    smallest = ends.groupBy(*keys, "into").agg(F.min("a").alias("component"))
+    return ends.join(smallest, [*keys, "into"]).select(*keys, F.col("a").alias("vertex"), "component")
