@@ -229,8 +229,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     version = F.pmod(F.hash("text"), F.lit(1 << 15)).cast("int")
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                         F.coalesce("doc_id", F.lit(2 ** 63 - 1)).cast("long").alias("doc"),
+    last = F.lit(2 ** 63 - 1)
+    source = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"),
                          version.alias("version"), F.coalesce("text", F.lit("")).alias("text"))
     runs = "anchor long, piece long, doc long, version int, start int, strings short, shift short"
     path = new_run_dir(spark, "repeated_runs")
@@ -245,7 +245,8 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     whole = sorted_out.where("repeats").select(
         *_KEY, "start", (F.col("start") + F.col("strings") + (LENGTH - 1)).cast("int").alias("stop"))
     spans = whole.unionByName(matched).groupBy(*_KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return (source.join(spans, _KEY, "left").select("doc_id", "text", "spans")
+    # Both joins read the same columns of the documents, so Spark shuffles the texts once.
+    return (source.join(spans, _KEY, "left").select(F.nullif("doc", last).alias("doc_id"), "text", "spans")
             .mapInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, "
                                  "kept_sha256 string, kept binary"))
 
