@@ -60,9 +60,9 @@ def _regions(classes: DataFrame) -> DataFrame:
 
 def _maybe_linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Sets of which enough shingles occur in another set too. Shingles are told apart by
-    26 bits, so a few more sets may stay, but none with a partner leaves."""
-    slots = [(s >> np.uint64(38)).astype(np.int64) for s in sets]
-    once, twice = np.zeros(1 << 26, bool), np.zeros(1 << 26, bool)
+    24 bits, so a few more sets may stay, but none with a partner leaves."""
+    slots = [(s >> np.uint64(40)).astype(np.int64) for s in sets]
+    once, twice = np.zeros(1 << 24, bool), np.zeros(1 << 24, bool)
     for s in slots:
         s = np.unique(s)
         twice[s[once[s]]] = True

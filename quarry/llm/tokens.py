@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 350_000
 
 # Characters whose case, normal form and white-space class are beyond doubt.
 _UNUSUAL = re.compile("[^\t\n\r\x20-\x7e\xa1-\xff]")
