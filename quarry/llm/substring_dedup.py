@@ -228,7 +228,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     so neither is earlier. Documents without an id come last.
     """
     spark = docs.sparkSession
-    version = F.pmod(F.hash("text"), F.lit(1 << 15)).cast("int")
+    version = F.coalesce(F.pmod(F.hash("text"), F.lit(1 << 15)).cast("int"), F.lit(0))
     last = F.lit(2 ** 63 - 1)
     source = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"),
                          version.alias("version"), F.coalesce("text", F.lit("")).alias("text"))
