@@ -20,7 +20,7 @@ Commands
                                  result (text, CSV or one file, as the job calls for)
   stream JOB (--tables DIR | --socket HOST:PORT) --out PATH --checkpoint PATH
          [--interval SEC] [--timeout SEC] [--max-files-per-trigger N]
-         [--bounds PATH] [--live-watermark DURATION]
+         [--bounds PATH] [--live]
                                  run a streaming job; without --interval it processes
                                  what is available and stops, and a rerun resumes
 """
@@ -159,13 +159,13 @@ def _trigger(interval: float | None) -> dict | None:
 def run_stream(spark: SparkSession, job: str, tables: str | None, out: str, checkpoint: str,
                interval: float | None, timeout: float | None,
                max_files: int | None = None, socket: str | None = None,
-               bounds_table: str | None = None, live_watermark: str | None = None) -> None:
+               bounds_table: str | None = None, live: bool = False) -> None:
     trigger = _trigger(interval)
-    if live_watermark:
-        # Each window written once, when the watermark passes it; later rows are dropped.
+    if live:
+        # Windows are published again whenever they change.
         if job == "full_reading_counts":
             streams.live_full_reading_counts(stream_source(spark, tables, "station_status", max_files),
-                                             out, checkpoint, watermark=live_watermark,
+                                             out, checkpoint,
                                              trigger=trigger, timeout=timeout)
         elif job == "stock_window_extremes":
             ticks = stream_source(spark, tables, "stock_ticks", max_files)
@@ -173,10 +173,10 @@ def run_stream(spark: SparkSession, job: str, tables: str | None, out: str, chec
                 ticks.where(F.col("price").isNotNull()),
                 {"max_price": F.max("price"), "min_price": F.min("price"),
                  "ticks": F.count("price")},
-                out, checkpoint, "30 seconds", keys=("stock_id",), watermark=live_watermark,
+                out, checkpoint, "30 seconds", keys=("stock_id",),
                 trigger=trigger, timeout=timeout)
         else:
-            raise SystemExit("--live-watermark serves full_reading_counts and stock_window_extremes")
+            raise SystemExit("--live serves full_reading_counts and stock_window_extremes")
         return
     if socket:
         if job not in ("stream_tokens", "stream_word_counts"):
@@ -279,8 +279,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--interval", type=float, default=None)
     s.add_argument("--timeout", type=float, default=None)
     s.add_argument("--bounds", help="historical price bounds table for the anomaly jobs")
-    s.add_argument("--live-watermark",
-                   help="e.g. '10 minutes': emit each window once it closes; drop later rows")
+    s.add_argument("--live", action="store_true",
+                   help="publish windows as they fill, and again whenever they change")
     s.add_argument("--max-files-per-trigger", type=int, default=None,
                    help="bound the files read per micro-batch")
     args = parser.parse_args(argv)
@@ -312,7 +312,7 @@ def main(argv: list[str] | None = None) -> None:
             parser.error("stream needs --tables or --socket")
         run_stream(spark, args.job, args.tables, args.out, args.checkpoint, args.interval,
                    args.timeout, args.max_files_per_trigger, args.socket, args.bounds,
-                   args.live_watermark)
+                   args.live)
     spark.stop()
 
 

@@ -43,8 +43,9 @@ def step_frames(readings: DataFrame, key: str, time_col: str, value_col: str,
 
 def strictly_increasing(vals: str) -> F.Column:
     """True when every element of the array is greater than the one before it."""
-    return F.forall(F.sequence(F.lit(1), F.size(vals) - 1),
-                    lambda i: F.element_at(vals, i + 1) > F.element_at(vals, i))
+    rising = F.forall(F.sequence(F.lit(1), F.size(vals) - 1),
+                      lambda i: F.element_at(vals, i + 1) > F.element_at(vals, i))
+    return F.when(F.size(vals) < 2, True).otherwise(rising)
 
 
 def consecutive_pairs(times: DataFrame, key: str, time_col: str,

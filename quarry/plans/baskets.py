@@ -44,7 +44,9 @@ def _pairs(items: DataFrame, chunk: int) -> DataFrame:
     split over s join keys, so the join tasks stay balanced.
     """
     sizes = items.groupBy("user_id").agg(F.count(F.lit(1)).alias("__size"))
-    salted = items.join(sizes, "user_id").withColumn(
+    # A heavy reviewer's items meet in one task for the join with the size; they leave it
+    # before they are copied, so the copying is spread as well.
+    salted = items.join(sizes, "user_id").repartition("user_id", "product_id").withColumn(
         "__salts", F.greatest(F.lit(1), F.ceil(F.col("__size") / F.lit(chunk))).cast("int"))
     left = salted.select("user_id", F.col("product_id").alias("product_a"),
                          F.pmod(F.xxhash64("product_id"), F.col("__salts")).cast("int").alias("__salt"))

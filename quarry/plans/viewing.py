@@ -8,7 +8,7 @@ preferences change nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.sinks import write_text
@@ -57,10 +57,13 @@ def misleading_genres(watched: DataFrame, movies: DataFrame, preferences: DataFr
                       threshold: float = 0.5, min_views: int = 5) -> DataFrame:
     """For users with misleading profiles, unliked genres viewed at least ``min_views``
     times."""
-    users = misleading_profiles(watched, movies, preferences, threshold).select("user_id")
-    per_genre = user_genre_views(watched, movies, preferences)
-    return (per_genre.where(~F.col("liked") & (F.col("views") >= min_views))
-            .join(users, "user_id", "left_semi")
+    # Views are counted once per user and genre; a user's totals come from those few rows.
+    user = Window.partitionBy("user_id")
+    flagged = (_liked_flags(views_per_user_genre(watched, movies), preferences)
+               .withColumn("__all", F.sum("views").over(user))
+               .withColumn("__unliked", F.sum(F.when(~F.col("liked"), F.col("views")).otherwise(0)).over(user)))
+    return (flagged.where((F.col("__unliked") > F.col("__all") * threshold) & F.col("genre").isNotNull()
+                          & ~F.col("liked") & (F.col("views") >= min_views))
             .select("user_id", "genre", F.col("views").cast("long")))
 
 

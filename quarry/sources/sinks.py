@@ -35,13 +35,15 @@ def write_text(df: DataFrame, path: str, sep: str = ",", mode: str = "errorifexi
 
 def write_single_text_file(df: DataFrame, path: str, sep: str = ",",
                            mode: str = "errorifexists") -> None:
-    """Write every line into exactly one part file; meant for small, final results."""
-    as_text_lines(df, sep).coalesce(1).write.mode(mode).text(path)
+    """Write every line, sorted, into exactly one part file; meant for small, final results.
+    Only the writing is one task's work: the result itself is computed by many."""
+    as_text_lines(df, sep).repartition(1).sortWithinPartitions("value").write.mode(mode).text(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with a header row."""
-    df.write.mode(mode).option("header", True).option("escape", '"').csv(path)
+    """Write CSV with a header row; blanks around texts are kept."""
+    (df.write.mode(mode).option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists",

@@ -22,9 +22,8 @@ from quarry.plans import prices, stations
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 from quarry.streaming.runner import (
-    batch_folder,
     latest_per_key,
-    new_attempt,
+    publish_text,
     read_batches,
     run_append,
     run_batches,
@@ -151,36 +150,37 @@ def batch_time_full_counts_result(spark: SparkSession, table: str) -> DataFrame:
     return read_batches(spark, table, BATCH_COUNT_SCHEMA).select("batch_id", "full_readings")
 
 
-def live_window_aggregate(stream: DataFrame, aggs: dict[str, F.Column], output: str,
+def live_window_aggregate(stream: DataFrame, aggs: dict[str, F.Column], table: str,
                           checkpoint: str,
                           size: str, slide: str | None = None, keys: tuple[str, ...] = (),
-                          watermark: str = "10 minutes", time_col: str = "ts",
-                          trigger: dict | None = None,
+                          time_col: str = "ts", trigger: dict | None = None,
                           timeout: float | None = None) -> StreamingQuery:
     """Windowed aggregate for live dashboards, in Spark's own streaming state.
 
-    State holds only windows that are still open; each window is written once, when the
-    watermark (latest event time seen minus ``watermark``) passes its end. Rows arriving
-    later than the watermark are dropped, so use the partial-aggregate jobs above when
-    every late row must count.
+    After each micro-batch the windows that changed are published again, so a row counts
+    however late it arrives. State holds one entry per window and key.
     """
     w = F.window(time_col, size, slide) if slide else F.window(time_col, size)
-    result = (stream.withWatermark(time_col, watermark)
-              .groupBy(w.alias("w"), *keys)
+    result = (stream.groupBy(w.alias("w"), *keys)
               .agg(*[column.alias(name) for name, column in aggs.items()])
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *keys, *aggs))
-    return run_append(result, output, checkpoint, trigger=trigger, timeout=timeout)
+    return run_updates(result, table, checkpoint, trigger, timeout)
 
 
-def live_full_reading_counts(status: DataFrame, output: str, checkpoint: str,
-                             size: str = "2 seconds", watermark: str = "10 minutes",
-                             trigger: dict | None = None,
+def live_windows_result(spark: SparkSession, table: str, schema: T.StructType,
+                        keys: tuple[str, ...] = ()) -> DataFrame:
+    """The latest version of every window that a live aggregate published."""
+    return latest_per_key(read_batches(spark, table, schema), ["window_start", "window_end", *keys])
+
+
+def live_full_reading_counts(status: DataFrame, table: str, checkpoint: str,
+                             size: str = "2 seconds", trigger: dict | None = None,
                              timeout: float | None = None) -> StreamingQuery:
-    """Full readings per window, emitted once per window as the watermark passes it."""
+    """Full readings per window, published again whenever a window's count changes."""
     return live_window_aggregate(status.where(stations.is_full()),
-                                 {"full_readings": F.count(F.lit(1))}, output, checkpoint,
-                                 size, watermark=watermark, trigger=trigger, timeout=timeout)
+                                 {"full_readings": F.count(F.lit(1))}, table, checkpoint,
+                                 size, trigger=trigger, timeout=timeout)
 
 
 # ---------------------------------------------------------------- price ticks
@@ -279,16 +279,16 @@ def stream_fields(lines: DataFrame, text_output: str, table: str, checkpoint: st
                   show_rows: int = 10, trigger: dict | None = None,
                   timeout: float | None = None) -> StreamingQuery:
     """Split tab-separated lines into fields; show the first rows of each micro-batch,
-    save the batch's lines as text and its fields as a table. Text folders are named by
-    batch and attempt; the attempt to use per batch is the one committed in the fields
-    table's commit log."""
+    save the batch's lines as text and its fields as a table. Each batch's text is
+    published once, however often the batch is attempted."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
         fields = tab_fields(batch)
         if show_rows:
             fields.show(show_rows, truncate=False)
-        attempt = new_attempt()
-        batch.select("line").write.text(batch_folder(text_output, batch_id, attempt))
-        write_batch_folder(fields, table, batch_id, attempt)
+        publish_text(batch.select("line"), text_output, batch_id)
+        write_batch_folder(fields, table, batch_id)
+        batch.unpersist()
     return run_batches(lines, handle, checkpoint, trigger=trigger, timeout=timeout)
 
 

@@ -80,6 +80,23 @@ def write_batch_folder(df: DataFrame, table: str, batch_id: int,
     commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMIT_LOG}")
 
 
+def publish_text(lines: DataFrame, root: str, batch_id: int) -> None:
+    """Write a micro-batch's lines as text exactly once, into a folder named by the batch.
+
+    The lines are written under a name that readers skip and renamed when complete, so a
+    failed attempt leaves nothing to read, and a replayed batch finds its folder in place.
+    """
+    spark, path = lines.sparkSession, lines.sparkSession._jvm.org.apache.hadoop.fs.Path
+    final = path(f"{root}/{BATCH_COLUMN}={batch_id}")
+    files = final.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(final):
+        return
+    staged = f"{root}/_staged/{new_attempt()}"
+    lines.write.text(staged)
+    if not files.rename(path(staged), final):
+        raise RuntimeError(f"could not publish {final}")
+
+
 def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                 output_mode: str = "append", trigger: dict | None = None,
                 timeout: float | None = None) -> StreamingQuery:

@@ -134,3 +134,11 @@ def test_sorted_text_output_stays_in_order_across_part_files(spark, scratch):
     assert lines == [f"{sensor},{n}" for sensor, n in (tuple(r) for r in ranking.collect())]
     counts = [int(line.split(",")[1]) for line in lines]
     assert counts == sorted(counts, reverse=True) and len(lines) == 200
+
+
+def test_csv_keeps_blanks_around_texts(spark, scratch):
+    from quarry.sources.sinks import write_csv
+    path = os.path.join(scratch, "blanks")
+    write_csv(spark.createDataFrame([("  padded ", 1), ("plain", 2)], "text string, n int"), path)
+    read = spark.read.option("header", True).csv(path)
+    assert sorted(r["text"] for r in read.collect()) == ["  padded ", "plain"]

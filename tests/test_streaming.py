@@ -175,23 +175,28 @@ def test_replayed_and_crashed_attempts_are_read_once(spark, scratch):
     assert got == [(1, 0), (2, 0), (3, 1)]
 
 
-def test_live_windows_close_with_the_watermark_and_drop_too_late_rows(spark, scratch):
+def test_live_windows_count_very_late_rows(spark, scratch):
     tables = os.path.join(scratch, "tables")
     out, chk = os.path.join(scratch, "live"), os.path.join(scratch, "chk")
-    early = [(1, ts(0), 3, 0), (2, ts(1), 3, 0), (3, ts(2.5), 1, 0)]
-    _append(spark, tables, "station_status", early)
-    J.live_full_reading_counts(stream_table(spark, tables, "station_status"), out, chk,
-                               watermark="5 seconds")
-    # event time moves to 30 s, so the watermark becomes 25 s: earlier windows close
-    _append(spark, tables, "station_status", [(4, ts(30), 1, 0)])
-    J.live_full_reading_counts(stream_table(spark, tables, "station_status"), out, chk,
-                               watermark="5 seconds")
-    # a row at 0.5 s arriving now is later than the watermark and is dropped
-    _append(spark, tables, "station_status", [(6, ts(31), 1, 0), (5, ts(0.5), 1, 0)])
-    J.live_full_reading_counts(stream_table(spark, tables, "station_status"), out, chk,
-                               watermark="5 seconds")
-    got = bag(spark.read.parquet(out))
-    assert got == [(ts(0), ts(2), 2), (ts(2), ts(4), 1)]
+
+    def run():
+        J.live_full_reading_counts(stream_table(spark, tables, "station_status"), out, chk)
+        return bag(J.live_windows_result(spark, out, J.FULL_COUNT_PARTIAL))
+    _append(spark, tables, "station_status", [(1, ts(0), 3, 0), (2, ts(1), 3, 0), (3, ts(2.5), 1, 0)])
+    assert run() == [(ts(0), ts(2), 2), (ts(2), ts(4), 1)]
+    # half an hour later a reading of the first window arrives
+    _append(spark, tables, "station_status", [(4, ts(1800), 1, 0), (5, ts(0.5), 1, 0)])
+    assert run() == [(ts(0), ts(2), 3), (ts(2), ts(4), 1), (ts(1800), ts(1802), 1)]
+
+
+def test_text_lines_are_published_once_when_a_batch_is_repeated(spark, scratch):
+    from quarry.streaming.runner import publish_text
+    lines, out = spark.createDataFrame([("a",), ("b",)], "line string"), os.path.join(scratch, "text")
+    # an attempt that stopped before its folder was renamed
+    lines.write.text(os.path.join(out, "_staged", "a0stopped"))
+    publish_text(lines, out, 0)
+    publish_text(lines, out, 0)
+    assert sorted(r["value"] for r in spark.read.text(out).collect()) == ["a", "b"]
 
 
 def test_restart_after_a_failed_batch_gives_exact_results(spark, scratch):
@@ -227,7 +232,7 @@ def test_socket_source_is_a_line_stream(spark):
     assert J.space_tokens(lines).columns == ["token"]
 
 
-def test_live_sliding_windows_per_key_equal_batch_once_closed(spark, scratch):
+def test_live_sliding_windows_per_key_equal_batch(spark, scratch):
     from pyspark.sql import functions as F
     tables = os.path.join(scratch, "tables")
     out, chk = os.path.join(scratch, "live"), os.path.join(scratch, "chk")
@@ -238,14 +243,14 @@ def test_live_sliding_windows_per_key_equal_batch_once_closed(spark, scratch):
             "ticks": F.count("price")}
     run = lambda: J.live_window_aggregate(
         stream_table(spark, tables, "stock_ticks").where(F.col("price").isNotNull()),
-        aggs, out, chk, "10 seconds", "5 seconds", keys=("stock_id",), watermark="1 second")
+        aggs, out, chk, "10 seconds", "5 seconds", keys=("stock_id",))
     run()
-    _append(spark, tables, "stock_ticks", [(ts(60), "C", 1.0)])   # closes every window above
+    _append(spark, tables, "stock_ticks", [(ts(60), "C", 1.0)])
     run()
     _append(spark, tables, "stock_ticks", [(ts(61), "C", 1.0)])
     run()
     from quarry.plans import prices as P
     batch = [r for r in bag(P.window_extremes(frame(spark, "stock_ticks", ticks), "10 seconds",
                                               "5 seconds"))]
-    got = [r for r in bag(spark.read.parquet(out)) if r[2] != "C"]
+    got = [r for r in bag(J.live_windows_result(spark, out, J.EXTREMES_PARTIAL, ("stock_id",))) if r[2] != "C"]
     assert got == batch

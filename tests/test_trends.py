@@ -51,3 +51,9 @@ def test_consecutive_pairs_cross_empty_buckets(spark):
                                "sensor_id string, epoch_seconds long")
     got = bag(consecutive_pairs(df, "sensor_id", "epoch_seconds", bucket_width=100))
     assert got == sorted([("k", 5, 1000), ("k", 1000, 1001), ("k", 1001, 99999)], key=repr)
+
+
+def test_single_readings_are_runs_of_one(spark):
+    from quarry.plans.trends import increasing_runs
+    series = frame(spark, "temperature_series", [("s", 60, 1.0), ("s", 120, 0.5), ("s", 180, None)])
+    assert bag(increasing_runs(series, size=1).select("start_seconds")) == [(120,), (60,)]
