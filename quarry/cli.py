@@ -29,6 +29,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import unwrap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ from quarry.streaming.sources import stream_table_lines as stream_source_lines
 
 # How each batch job's result is written: "text" (a line per row), "csv" (with header),
 # "single" (one text file) or "table" (Parquet).
+def _quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    return stations.station_status_quarantine(read_table(spark, folder, "station_status"),
+                                              read_table(spark, folder, "stations"))
+
+
 BATCH_JOBS = {
     "log_search": (logs.log_search_from_tables, "text"),
     "log_distinct_clients": (logs.log_distinct_clients_from_tables, "text"),
@@ -81,7 +87,7 @@ BATCH_JOBS = {
     "kml_markers": (stations.kml_markers_from_tables, "single"),
     "critical_timeslots": (stations.critical_timeslots_from_tables, "csv"),
     "critical_timeslots_sql": (stations.critical_timeslots_sql_from_tables, "csv"),
-    "station_status_quarantine": (stations.station_status_quarantine_from_tables, "table"),
+    "station_status_quarantine": (_quarantine, "table"),
     "misleading_profiles": (viewing.misleading_profiles_from_tables, "text"),
     "misleading_genres": (viewing.misleading_genres_from_tables, "text"),
     "user_genre_views": (viewing.user_genre_views_from_tables, "text"),
@@ -212,7 +218,7 @@ def run_stream(spark: SparkSession, job: str, tables: str | None, out: str, chec
         # output on the first run and reused by every restart.
         bounds_path = bounds_table or f"{out}-bounds"
         if not _exists(spark, bounds_path):
-            prices.write_history_bounds(prices.price_history_bounds_from_tables(spark, tables),
+            prices.write_history_bounds(unwrap(prices.price_history_bounds_from_tables)(spark, tables),
                                         bounds_path)
         bounds = spark.read.parquet(bounds_path)
         slide = "5 seconds" if job.endswith("sliding") else None
@@ -299,10 +305,10 @@ def main(argv: list[str] | None = None) -> None:
                                         read_table(spark, args.tables, "stations"),
                                         args.usable, args.quarantined)
     elif args.command == "explain":
-        BATCH_JOBS[args.job][0](spark, args.tables).explain("formatted")
+        unwrap(BATCH_JOBS[args.job][0])(spark, args.tables).explain("formatted")
     elif args.command == "run":
         fn, how = BATCH_JOBS[args.job]
-        result = fn(spark, args.tables)
+        result = unwrap(fn)(spark, args.tables)  # written to --out alone
         if args.out:
             _write(result, how, args.out)
         else:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.sinks import write_text
+from quarry.sources.sinks import delivers, print_rows
 from quarry.sources.tables import read_table
+from quarry.sources.text import read_reviews_csv
 
 # Basket items handled per pairing task. A user with a basket larger than this has the
 # left side of its self-join split into ceil(size / chunk) salted parts, so one heavy
@@ -121,10 +122,6 @@ def review_helpfulness(reviews: DataFrame) -> DataFrame:
         F.count_if(num > den).alias("inconsistent_reviews"))
 
 
-def write_pairs(pairs: DataFrame, path: str) -> None:
-    write_text(pairs, path)
-
-
 def _reviews(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "product_reviews")
 
@@ -145,6 +142,23 @@ def top_pairs_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return top_pairs(_reviews(spark, folder))
 
 
+def pair_counts_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Pair counts of a headed CSV export of reviews."""
+    return pair_counts(read_reviews_csv(spark, path))
+
+
+@delivers()
+def frequent_pairs_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Frequent pairs of a headed CSV export of reviews, also written as text."""
+    return frequent_pairs(read_reviews_csv(spark, path))
+
+
+@delivers(print_rows)
+def top_pairs_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The top pairs of a headed CSV export of reviews, also printed."""
+    return top_pairs(read_reviews_csv(spark, path))
+
+
 def product_review_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return product_review_stats(_reviews(spark, folder))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import cogroup_lists
-from quarry.sources.sinks import write_text
+from quarry.sources.sinks import delivers, write_text
 from quarry.sources.tables import read_table
 
 
@@ -64,6 +64,7 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "forum_posts")
 
 
+@delivers(write_questions_with_answers)
 def questions_with_answers_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return questions_with_answers(_posts(spark, folder))
 

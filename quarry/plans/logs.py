@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import client_address, contains_ignore_case
-from quarry.sources.sinks import write_text
+from quarry.sources.sinks import delivers
 from quarry.sources.tables import read_table
-from quarry.sources.text import read_lines
 
 # Search text and host on the project's tables.
 DEFAULT_SEARCH_TEXT = "lumasearch"
@@ -48,23 +47,16 @@ def distinct_clients_estimate(lines: DataFrame, text: str = DEFAULT_HOST,
         F.approx_count_distinct("ip", rsd=relative_error).cast("double").alias("clients_estimate"))
 
 
-def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Access-log text files, one row per line."""
-    return read_lines(spark, path)
-
-
-def write_lines(result: DataFrame, path: str) -> None:
-    write_text(result, path)
-
-
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "access_log")
 
 
+@delivers()
 def log_search_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return log_search(_log(spark, folder))
 
 
+@delivers()
 def log_distinct_clients_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return log_distinct_clients(_log(spark, folder))
 

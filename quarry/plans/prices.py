@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import percent_range
-from quarry.sources.sinks import write_table
+from quarry.sources.sinks import delivers, write_table
 from quarry.sources.tables import read_table
 
 # Cutoff between history and live ticks on the project's tables (UTC).
@@ -112,6 +112,7 @@ def _ticks(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "stock_ticks")
 
 
+@delivers(write_history_bounds)
 def price_history_bounds_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return price_history_bounds(_ticks(spark, folder))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import rows_matching_aggregate
-from quarry.sources.sinks import write_text
+from quarry.sources.sinks import delivers, write_text
 from quarry.sources.tables import read_table
 
 
@@ -188,6 +188,7 @@ def repeat_exceedance_dates_from_tables(spark: SparkSession, folder: str) -> Dat
     return repeat_exceedance_dates(_pm10(spark, folder))
 
 
+@delivers(write_exceedance_ranking)
 def exceedance_ranking_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return exceedance_ranking(_pm10(spark, folder))
 

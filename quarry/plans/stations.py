@@ -20,7 +20,14 @@ from quarry.functions import (
 )
 from quarry.operators.graph import connected_components
 from quarry.operators.relational import all_match, best_per_key
-from quarry.sources.sinks import write_csv, write_single_text_file, write_table, write_text
+from quarry.session import new_run_dir
+from quarry.sources.sinks import (
+    delivers,
+    write_csv,
+    write_single_text_file,
+    write_table,
+    write_text,
+)
 from quarry.sources.tables import read_table
 from quarry.sql import register_sql_function, sql_over_views
 
@@ -274,8 +281,17 @@ def station_low_counts(status: DataFrame, min_free: int = 3) -> DataFrame:
             .withColumn("ratio", F.col("critical_readings") / F.col("readings")))
 
 
+def write_critical_stations(result: DataFrame, path: str) -> None:
+    write_text(result, path)
+
+
+def write_critical_timeslots(result: DataFrame, path: str) -> None:
+    write_csv(result, path)
+
+
 # ---------------------------------------------------------------- runs over the tables
 
+@delivers(write_critical_stations)
 def critical_stations_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return critical_stations(read_table(spark, folder, "station_status"))
 
@@ -297,20 +313,24 @@ def worst_timeslot_from_tables(spark: SparkSession, folder: str) -> DataFrame:
                           read_table(spark, folder, "stations"))
 
 
+@delivers(write_kml_markers)
 def kml_markers_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return kml_markers(worst_timeslot_from_tables(spark, folder))
 
 
+@delivers(write_critical_timeslots)
 def critical_timeslots_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return critical_timeslots(read_table(spark, folder, "station_status"),
                               read_table(spark, folder, "stations"))
 
 
+@delivers(write_critical_timeslots)
 def critical_timeslots_sql_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return critical_timeslots_sql(spark, read_table(spark, folder, "station_status"),
                                   read_table(spark, folder, "stations"))
 
 
+@delivers()
 def full_neighborhoods_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return full_neighborhoods(read_table(spark, folder, "station_status"),
                               read_table(spark, folder, "stations"))
@@ -322,16 +342,12 @@ def full_station_clusters_from_tables(spark: SparkSession, folder: str) -> DataF
 
 
 def station_status_quarantine_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return station_status_quarantine(read_table(spark, folder, "station_status"),
-                                     read_table(spark, folder, "stations"))
-
-
-def write_critical_stations(result: DataFrame, path: str) -> None:
-    write_text(result, path)
-
-
-def write_critical_timeslots(result: DataFrame, path: str) -> None:
-    write_csv(result, path)
+    """Write usable and quarantined readings to two tables; returns the second."""
+    run = new_run_dir(spark, "station_status_quarantine")
+    write_quarantine_split(read_table(spark, folder, "station_status"),
+                           read_table(spark, folder, "stations"),
+                           f"{run}/usable", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 # ---------------------------------------------------------------- SQL statements of the results

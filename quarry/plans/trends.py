@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.sequences import consecutive_pairs, step_frames, strictly_increasing
-from quarry.sources.sinks import write_text
+from quarry.sources.sinks import delivers
 from quarry.sources.tables import read_table
 
 
@@ -30,10 +30,7 @@ def series_gaps(series: DataFrame, step: int = 60, bucket_width: int = 86400) ->
                     F.col("next_time").alias("before_seconds")))
 
 
-def write_frames(frames: DataFrame, path: str) -> None:
-    write_text(frames, path)
-
-
+@delivers()
 def increasing_runs_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return increasing_runs(read_table(spark, folder, "temperature_series"))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.sinks import write_text
+from quarry.sources.sinks import delivers
 from quarry.sources.tables import read_table
 
 
@@ -99,19 +99,17 @@ def viewing_time_per_genre(watched: DataFrame, movies: DataFrame) -> DataFrame:
                  .alias("minutes")))
 
 
-def write_rows(result: DataFrame, path: str) -> None:
-    write_text(result, path)
-
-
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, folder, "watched_movies"), read_table(spark, folder, "movies"),
             read_table(spark, folder, "preferences"))
 
 
+@delivers()
 def misleading_profiles_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return misleading_profiles(*_inputs(spark, folder))
 
 
+@delivers()
 def misleading_genres_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return misleading_genres(*_inputs(spark, folder))
 

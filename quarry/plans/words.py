@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import band_label, capped_band
+from quarry.sources.sinks import delivers, print_rows, write_text
 from quarry.sources.tables import read_table
 
 # Prefix used when none is given.
@@ -44,18 +45,27 @@ def frequency_histogram(words: DataFrame, width: int = 100, last: int = 5) -> Da
             .agg(F.count(F.lit(1)).alias("words")))
 
 
+def write_near_max_words(result: DataFrame, path: str) -> None:
+    """The words as text; their number is printed."""
+    write_text(result, path)
+    print("words near the maximum:", result.count())
+
+
 def _words(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "word_frequencies")
 
 
+@delivers(print_rows)
 def prefix_stats_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return prefix_stats(_words(spark, folder))
 
 
+@delivers(write_near_max_words)
 def near_max_words_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return near_max_words(_words(spark, folder))
 
 
+@delivers()
 def frequency_histogram_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     return frequency_histogram(_words(spark, folder))
 

@@ -6,9 +6,14 @@ replacing it; pass ``mode="append"`` to add to an existing table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import wraps
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import new_run_dir
+
 
 def as_text_lines(df: DataFrame, sep: str = ",") -> DataFrame:
     """One string column per row: the only column as is, or the columns joined by ``sep``.
@@ -53,3 +58,27 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def print_rows(df: DataFrame, path: str) -> None:
+    """Print a short result and store it as text."""
+    df.show(truncate=False)
+    write_text(df, path)
+
+
+def delivers(write: Callable[[DataFrame, str], None] = write_text):
+    """Make a job over the tables also write its result into a new run folder.
+
+    The result is kept by the executors, so it is computed once for the file and for the
+    caller, who may release it with ``unpersist()``; lost parts are computed again. The
+    job without the writing stays available as ``__wrapped__``.
+    """
+    def wrap(job: Callable[[SparkSession, str], DataFrame]):
+        @wraps(job)
+        def run(spark: SparkSession, folder: str) -> DataFrame:
+            result = job(spark, folder).persist()
+            name = job.__name__.split("_from_")[0]
+            write(result, f"{new_run_dir(spark, name)}/output")
+            return result
+        return run
+    return wrap

@@ -14,6 +14,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("used_slots", T.IntegerType()),
         T.StructField("free_slots", T.IntegerType()),
     ]),
+    "station_feed": T.StructType([
+        T.StructField("message_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("station_id", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("used_slots", T.IntegerType()),
+        T.StructField("free_slots", T.IntegerType()),
+    ]),
     "stations": T.StructType([
         T.StructField("id", T.LongType()),
         T.StructField("longitude", T.DoubleType()),

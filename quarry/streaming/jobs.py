@@ -389,7 +389,7 @@ def price_anomalies_sliding_from_tables(spark: SparkSession, folder: str) -> Dat
 
 def stream_tokens_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     out, chk = _run_dirs(spark, "stream_tokens")
-    stream_tokens(stream_table_lines(spark, folder), out, chk, show_rows=0)
+    stream_tokens(stream_table_lines(spark, folder), out, chk)
     return stream_tokens_result(spark, out)
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["station_status", "stations", "pm10_readings", "temperature_series", "access_log",
+TABLES = ["station_status", "station_feed", "stations", "pm10_readings", "temperature_series", "access_log",
           "forum_posts", "watched_movies", "movies", "preferences", "word_frequencies",
           "product_reviews", "stock_ticks"]
 

@@ -6,7 +6,20 @@ import os
 
 import pytest
 
-from quarry.plans import baskets, forum, logs, prices, sensors, stations, trends, viewing, words
+from quarry.plans import (
+    baskets,
+    feed,
+    forum,
+    logs,
+    occupancy,
+    prices,
+    sensors,
+    stations,
+    trends,
+    viewing,
+    visits,
+    words,
+)
 from quarry.streaming import jobs as streams
 from tests.oracle import assert_same_rows
 
@@ -14,7 +27,8 @@ ORDERED = {"critical_stations", "critical_station_slots", "critical_timeslots",
            "critical_timeslots_sql", "exceedance_ranking", "top_exceeders",
            "log_hits_per_client", "frequent_pairs", "top_pairs"}
 
-BATCH_MODULES = [baskets, forum, logs, prices, sensors, stations, trends, viewing, words]
+BATCH_MODULES = [baskets, feed, forum, logs, occupancy, prices, sensors, stations, trends,
+                 viewing, visits, words]
 
 
 def _batch_cases():
