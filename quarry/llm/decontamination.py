@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +24,13 @@ EDIT_SHARE = 0.06
 BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
 
-# ASCII letters in lower case, every blank a space.
-_FOLD = np.array([b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
+_SPACED = np.array([32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
+
+
+def folded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' bytes in a row, in lower case with every blank a space, and where each starts."""
+    text, starts = text_bytes(pc.utf8_lower(texts))
+    return _SPACED[text], starts
 
 
 def grams(text: np.ndarray) -> np.ndarray:
@@ -123,8 +129,8 @@ def passage_blocks(benchmark: DataFrame) -> list[PassageIndex]:
     for block in range(blocks):
         rows = sorted(items.where(part == block).collect(), key=repr)
         if rows:
-            out.append(PassageIndex([r["item_id"] for r in rows],
-                                    [_FOLD[np.frombuffer(r["text"].encode(), np.uint8)] for r in rows]))
+            text, starts = folded(pa.array([r["text"] for r in rows]))
+            out.append(PassageIndex([r["item_id"] for r in rows], np.split(text, starts[1:-1])))
     return out
 
 
@@ -138,8 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def over(index):
         def search(batches):
             for batch in slices(batches, limit=1 << 20):
-                text, starts = text_bytes(batch.column("text"))
-                found = index.value.find(_FOLD[text], starts)
+                found = index.value.find(*folded(batch.column("text")))
                 if found:
                     ids = batch.column("doc_id").to_pylist()
                     rows = [(ids[doc], index.value.ids[item], least) for (doc, item), least in found.items()]
@@ -160,9 +165,8 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def over(kept: DataFrame, index) -> DataFrame:
         def keep(batches):
             for batch in slices(batches, limit=1 << 20):
-                text, starts = text_bytes(batch.column("text"))
                 clean = np.ones(batch.num_rows, bool)
-                clean[[doc for doc, _ in index.value.find(_FOLD[text], starts)]] = False
+                clean[[doc for doc, _ in index.value.find(*folded(batch.column("text")))]] = False
                 yield batch.filter(pa.array(clean))
         return kept.mapInArrow(keep, kept.schema)
 
