@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-import pytest
+from inspect import unwrap
 
-from quarry.plans import baskets, forum, logs, prices, sensors, stations, trends, viewing, words
+import pytest
 
-MODULES = [baskets, forum, logs, prices, sensors, stations, trends, viewing, words]
+from quarry.plans import (
+    baskets,
+    feed,
+    forum,
+    logs,
+    occupancy,
+    prices,
+    sensors,
+    stations,
+    trends,
+    viewing,
+    visits,
+    words,
+)
+
+MODULES = [baskets, feed, forum, logs, occupancy, prices, sensors, stations, trends, viewing, visits,
+           words]
 SKIP = {"full_station_clusters"}  # iterative; its rounds are checked in test_stations
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas", "MapInPandas"]
 
-JOBS = [(attr[: -len("_from_tables")], getattr(m, attr))
+# Jobs that also write their result are looked at before the writing.
+JOBS = [(attr[: -len("_from_tables")], unwrap(getattr(m, attr)))
         for m in MODULES for attr in sorted(dir(m))
         if attr.endswith("_from_tables") and attr[: -len("_from_tables")] not in SKIP]
 
@@ -28,7 +45,7 @@ def test_no_python_or_cartesian_operators(spark, tiny_tables, name, job):
 
 
 def test_prefix_filter_reaches_the_scan(spark, tiny_tables):
-    plan = _plan(words.prefix_stats_from_tables(spark, tiny_tables))
+    plan = _plan(unwrap(words.prefix_stats_from_tables)(spark, tiny_tables))
     assert "StringStartsWith(word,ho)" in plan
 
 
@@ -48,5 +65,5 @@ def test_top_values_need_no_window(spark, tiny_tables):
 
 
 def test_increasing_runs_shuffle_once(spark, tiny_tables):
-    plan = _plan(trends.increasing_runs_from_tables(spark, tiny_tables))
+    plan = _plan(unwrap(trends.increasing_runs_from_tables)(spark, tiny_tables))
     assert plan.count("Exchange hashpartitioning") == 1
