@@ -18,13 +18,23 @@ from quarry.llm.batches import slices
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
+# A private key runs to its END line. One that was cut off runs over the key lines that follow,
+# with real or written-out line breaks, or over long chunks if the line breaks were lost.
+_BREAK = r"(?:\s|\\[nr])"
+_CUT_OFF_KEY = (rf"(?:{_BREAK}*(?:Proc-Type|DEK-Info):[^\S\n]*[^\s\\]+)*"
+                rf"(?:{_BREAK}+[A-Za-z0-9+/]{{24,}}=*(?:{_BREAK}+[A-Za-z0-9+/]+(?:==?|(?=\s*\Z)))?"
+                r"|[^\S\n]*(?:\n|\\[nr])(?:\s|\\[nr]|>)*[A-Za-z0-9+/]+=*(?=[^\S\n]*(?:\n|\\[nr]|\Z)))*")
+_KEY_BLOCK = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+              r"(?:[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
+              rf"|{_CUT_OFF_KEY})")
+
 # Base kinds come first; spans with the same start are listed in this order. A match counts
 # if the given group is long enough; one that is too short still uses up its characters.
 RULES: dict[str, tuple[str, int, int]] = {
     "assign": (r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "key_block": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    "key_block": (_KEY_BLOCK, 0, 1),
     "host_token": (r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
     "web_token": (r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 1),
 }
