@@ -29,7 +29,9 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             continue
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         block = (np.cumsum(sizes, dtype=np.int64) - 1).clip(0) // limit
-        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+        long = sizes > limit
+        fresh = (block[1:] != block[:-1]) | long[1:] | long[:-1]
+        cuts = [0, *(np.flatnonzero(fresh) + 1).tolist(), batch.num_rows]
         for lo, hi in zip(cuts, cuts[1:]):
             yield batch.slice(lo, hi - lo)
 
