@@ -32,8 +32,8 @@ def prefix_token_counts(docs: DataFrame, budget: int, tokenizer: str | None = No
     ending at a word end (or the whole text) that has at most ``budget`` tokens. With
     ``keep_prefixes`` also prefix_ends and prefix_tokens: each word end, in code points,
     and the tokens up to it. A null text counts as empty: no bytes, no tokens and empty
-    lists. A text whose words do not encode on their own (rare characters, special tokens)
-    is counted as a whole and has one prefix, itself.
+    lists. A text whose words may not encode on their own (rare characters, special tokens)
+    is encoded once as a whole, and its prefixes are counted by where the tokens lie.
     """
     path = tokenizer or default_tokenizer()
     fields = _FIELDS + (_PREFIXES if keep_prefixes else [])
@@ -47,14 +47,15 @@ def prefix_token_counts(docs: DataFrame, budget: int, tokenizer: str | None = No
             ids_of = coder.by_word([w for w in words if w]).__getitem__
             rows = []
             for text, parts in zip(texts, words):
+                ends = None
                 if parts is None:
-                    totals = np.array([len(coder.encode_all([text])[0]) // 4])
+                    ends = [m.end() for m in _WORD.finditer(text)]
+                    total, totals = coder.prefix_counts(text, ends)
                 else:
                     totals = np.cumsum(np.fromiter(map(len, map(ids_of, parts)), np.int64, len(parts))) // 4
-                total = int(totals[-1]) if len(totals) else 0
-                ends = None
-                if keep_prefixes or total > budget:
-                    ends = [len(text)] if parts is None else [m.end() for m in _WORD.finditer(text)]
+                    total = int(totals[-1]) if len(totals) else 0
+                if ends is None and (keep_prefixes or total > budget):
+                    ends = [m.end() for m in _WORD.finditer(text)]
                 fits = int(np.searchsorted(totals, budget, "right"))
                 fit = len(text) if total <= budget else ends[fits - 1] if fits else 0
                 rows.append((len(text.encode()), total, fit, ends, totals.tolist() if keep_prefixes else None))

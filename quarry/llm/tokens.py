@@ -98,6 +98,24 @@ class TextEncoder:
         return (self._by_piece and not _UNUSUAL.search(text)
                 and not any(s in text for s in self._specials))
 
+    def prefix_counts(self, text: str, ends: list[int]) -> tuple[int, np.ndarray]:
+        """Tokens of any text, and of its prefixes up to the given word ends, ascending."""
+        coded = self._tokenizer.encode(text, add_special_tokens=False)
+        starts, stops = np.array(coded.offsets, np.int64).reshape(-1, 2).T
+        piece = np.array([-1 if w is None else w for w in coded.word_ids], np.int64)
+        counts = np.searchsorted(starts, ends)
+        # Pieces are encoded on their own, so a count holds if a piece ends there.
+        last, following = np.maximum(counts - 1, 0), np.minimum(counts, len(piece) - 1)
+        holds = (counts == 0) | (stops[last] <= ends) & ((counts == len(piece)) | (piece[last] != piece[following])) \
+            if len(piece) else np.ones(len(ends), bool)
+        at = before = 0
+        for k, end in enumerate(ends) if not holds.all() else ():
+            if holds[k]:
+                at, before = end, counts[k]
+            else:
+                counts[k] = before + len(self._tokenizer.encode(text[at:end], add_special_tokens=False).ids)
+        return len(piece), counts
+
     def by_word(self, texts: list[list[str]]) -> dict[str, bytes]:
         """Ids by word for all words of some texts that ``splits`` accepts."""
         return self._words.of(set().union(*texts))
