@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
@@ -44,14 +44,14 @@ def product_association_rules(reviews: DataFrame, min_holders: int = 5, min_shar
                     (confidence / (F.col("__all") / F.lit(users))).alias("lift")))
 
 
-def movie_recommendations(watched: DataFrame, movies: DataFrame, top: int = 10,
-                          spare: int = 90) -> DataFrame:
+def movie_recommendations(watched: DataFrame, movies: DataFrame, top: int = 10) -> DataFrame:
     """Unseen movies for every user with two or more, best first, beside the movie held out.
 
     The movie a user started last is hidden from learning, so that a hit can be counted.
-    The user's most watched unseen movies are ranked by their viewers times the user's
-    share of views in their genre. A user who has seen n movies is compared with the
-    n + ``top`` + ``spare`` most watched ones, which always leaves enough unseen.
+    Unseen movies are ranked by their viewers times the user's share of views in their
+    genre. Within a genre that is the order of the viewers, so the best of a genre in which
+    the user has seen n movies are among its n + ``top`` most watched. A movie of any other
+    genre must be among the most watched of all to come before those.
     """
     catalogue = movies.groupBy("movie_id").agg(F.min("genre").alias("genre"))
     first = (watched.join(catalogue, "movie_id")
@@ -64,20 +64,28 @@ def movie_recommendations(watched: DataFrame, movies: DataFrame, top: int = 10,
     held = ordered.where("__held").select("user_id", F.col("movie_id").alias("held_out"))
     users = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("__seen")).join(
         held.select("user_id"), "user_id", "left_semi")
+    taste = (seen.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("__liked"))
+             .join(held.select("user_id"), "user_id", "left_semi"))
     most = users.agg(F.max("__seen")).first()[0] or 0
-    popular = (seen.groupBy("movie_id", "genre").agg(F.count(F.lit(1)).alias("__viewers"))
-               .orderBy(F.col("__viewers").desc(), "movie_id").limit(most + top + spare)
-               .withColumn("__place", F.row_number().over(
-                   Window.orderBy(F.col("__viewers").desc(), "movie_id"))))
-    taste = seen.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("__liked"))
-    offered = (users.select("user_id", "__seen", F.explode(
-        F.sequence(F.lit(1), (F.col("__seen") + top + spare).cast("int"))).alias("__place"))
-        .join(popular, "__place")
-        .join(seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
-        .join(taste, ["user_id", "genre"], "left"))
+    viewers = seen.groupBy("movie_id", "genre").agg(F.count(F.lit(1)).alias("__viewers"))
+    by_viewers = [F.col("__viewers").desc(), F.col("movie_id")]
+    popular = (viewers.orderBy(*by_viewers).limit(most + top)
+               .withColumn("__place", F.row_number().over(Window.orderBy(*by_viewers))))
+    of_genre = (viewers.withColumn("__place", F.row_number().over(
+        Window.partitionBy("genre").orderBy(*by_viewers))).where(F.col("__place") <= most + top))
+
+    def first_places(n: str) -> Column:
+        return F.explode(F.sequence(F.lit(1), (F.col(n) + top).cast("int"))).alias("__place")
+
+    candidate = ["user_id", "movie_id", "genre", "__viewers"]
+    offered = (users.select("user_id", first_places("__seen")).join(popular, "__place").select(candidate)
+               .union(taste.select("user_id", "genre", first_places("__liked"))
+                      .join(of_genre, ["genre", "__place"]).select(candidate)).distinct()
+               .join(seen.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti")
+               .join(taste, ["user_id", "genre"], "left"))
     # One view more in every genre, so that no genre is ruled out.
     score = F.col("__viewers") * (F.coalesce("__liked", F.lit(0)) + 1)
-    best = Window.partitionBy("user_id").orderBy(score.desc(), F.col("__place"))
+    best = Window.partitionBy("user_id").orderBy(score.desc(), *by_viewers)
     return (offered.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
             .join(held, "user_id").select("user_id", "rank", "movie_id", "held_out"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -54,6 +55,24 @@ def test_recommendations_hide_the_latest_movie_and_skip_seen_ones(spark):
                      ("b", 1, "m0", "m3"), ("b", 2, "m3", "m3")]
 
 
+def test_recommendations_reach_rarely_watched_movies_of_a_favourite_genre(spark):
+    genres = {f"m{i:03}": "common" if i < 130 else "rare" if i < 150 else None for i in range(155)}
+    views = {f"u{k}": [m for m, g in genres.items() if g == "common"] for k in range(3)}
+    views |= {"fan": [f"m{i}" for i in range(130, 138)], "other": [f"m{i}" for i in range(134, 155)], "new": ["m001", "m140"]}
+    watched = frame(spark, "watched_movies", [(u, m, f"{i:03}", "") for u, seen in views.items() for i, m in enumerate(seen)])
+    movies = frame(spark, "movies", [(m, "t", g) for m, g in genres.items()])
+    found = {}
+    for r in sorted(movie_recommendations(watched, movies).collect()):
+        found.setdefault(r["user_id"], []).append(r["movie_id"])
+    known = {u: seen[:-1] for u, seen in views.items()}
+    viewers = Counter(m for seen in known.values() for m in seen)
+    for user, seen in known.items():
+        liked = Counter(genres[m] for m in seen if genres[m])
+        ranked = sorted(viewers.keys() - set(seen), key=lambda m: (-viewers[m] * (liked[genres[m]] + 1), -viewers[m], m))
+        assert found[user] == ranked[:10], user
+    assert "m139" in found["fan"]
+
+
 def test_recommendations_without_views(spark):
     empty = movie_recommendations(frame(spark, "watched_movies", []), frame(spark, "movies", []))
     assert empty.collect() == []
