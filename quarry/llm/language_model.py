@@ -27,7 +27,6 @@ CLASSES = 128
 HIDDEN = 16
 AROUND = (-2, -1, 1, 2)
 ROUNDS = 2
-MASK_EVERY = 16
 BATCH = 4096
 FAN_IN = 64
 # Word numbers: 0 lies outside a document, 1 is any word that is not in the vocabulary.
@@ -111,31 +110,37 @@ class WindowNetwork:
     def _forward(self, text: np.ndarray, at: np.ndarray):
         near = np.stack([text[at + shift] + k * self.words for k, shift in enumerate(AROUND)])
         hidden = np.tanh(self.vectors[near].sum(0))
-        logits = hidden @ self.out + self.bias
+        logits = hidden @ self.out
+        logits += self.bias
         logits -= logits.max(1, keepdims=True)
         return near, hidden, logits
 
     def log_probabilities(self, text: np.ndarray, at: np.ndarray, classes: np.ndarray) -> np.ndarray:
         _, _, logits = self._forward(text, at)
-        return logits[np.arange(len(at)), classes] - np.log(np.exp(logits).sum(1))
+        chosen = logits[np.arange(len(at)), classes]
+        return chosen - np.log(np.exp(logits, out=logits).sum(1))
 
     def learn(self, text: np.ndarray, at: np.ndarray, classes: np.ndarray, rate: float = 0.1) -> None:
         near, hidden, logits = self._forward(text, at)
-        wrong = np.exp(logits)
-        wrong /= wrong.sum(1, keepdims=True)
-        wrong[np.arange(len(at)), classes] -= 1
-        wrong /= len(at)
+        wrong = np.exp(logits, out=logits)
+        wrong *= 1 / (wrong.sum(1, keepdims=True) * np.float32(len(at)))
+        wrong[np.arange(len(at)), classes] -= np.float32(1 / len(at))
         back = (wrong @ self.out.T) * (1 - hidden ** 2)
-        vectors = np.zeros_like(self.vectors)
-        np.add.at(vectors, near.ravel(), np.tile(back, (len(AROUND), 1)))
-        for weights, slope, squares in zip((self.vectors, self.out, self.bias),
-                                           (vectors, hidden.T @ wrong, wrong.sum(0, keepdims=True)), self._squares):
+        # Only the vectors of words that are near a target change.
+        order = np.argsort(near, axis=None, kind="stable")
+        rows = near.ravel()[order]
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        rows, slope = rows[first], np.add.reduceat(back[order % len(at)], first)
+        self._squares[0][rows] += slope ** 2
+        self.vectors[rows] -= rate * slope / np.sqrt(self._squares[0][rows])
+        for weights, slope, squares in zip((self.out, self.bias), (hidden.T @ wrong, wrong.sum(0, keepdims=True)),
+                                           self._squares[1:]):
             squares += slope ** 2
             weights -= rate * slope / np.sqrt(squares)
 
 
 def _train_round(docs: DataFrame, known: Vocabulary, weights: np.ndarray, turn: int) -> np.ndarray:
-    """One pass in which every document gives each sixteenth word as a target."""
+    """One pass in which every ``ROUNDS``-th word is a target; all passes together mask each word once."""
     shared = docs.sparkSession.sparkContext.broadcast((known, weights))
 
     def train(batches):
@@ -143,7 +148,7 @@ def _train_round(docs: DataFrame, known: Vocabulary, weights: np.ndarray, turn:
         net, seen = WindowNetwork(len(known.classes), weights.copy()), 0
         for batch in slices(batches):
             text, _ = known.read(batch.column("text").to_pylist())
-            masked = np.flatnonzero(text != OUTSIDE)[turn::MASK_EVERY]
+            masked = np.flatnonzero(text != OUTSIDE)[turn::ROUNDS]
             for lo in range(0, len(masked), BATCH):
                 at = masked[lo:lo + BATCH]
                 net.learn(text, at, known.classes[text[at]])
@@ -184,7 +189,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     known = build_vocabulary(docs)
     weights = WindowNetwork(len(known.classes)).weights
     for turn in range(ROUNDS):
-        weights = _train_round(docs, known, weights, turn * MASK_EVERY // ROUNDS)
+        weights = _train_round(docs, known, weights, turn)
     shared = docs.sparkSession.sparkContext.broadcast((known, weights))
 
     def score(batches):
