@@ -9,9 +9,10 @@ its own texts, and the copies are averaged.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
-from itertools import repeat
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import id_and_text, slices
+from quarry.llm.batches import first_number, id_and_text, slices
+from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
 VOCABULARY = 5000
@@ -29,36 +31,57 @@ AROUND = (-2, -1, 1, 2)
 ROUNDS = 2
 BATCH = 4096
 FAN_IN = 64
-# Word numbers: 0 lies outside a document, 1 is any word that is not in the vocabulary.
-OUTSIDE, RARE = 0, 1
+# The word number of all places outside a document.
+OUTSIDE = 0
 
 
 def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
+class WordNumbers(dict):
+    """Numbers of the most frequent words from 1; all others share ``hashed`` further ones."""
+
+    def __init__(self, words: list[str], hashed: int):
+        super().__init__(zip(words, range(1, len(words) + 1)))
+        self.hashed, self.first_hashed = hashed, len(words) + 1
+
+    def __reduce__(self):
+        return WordNumbers, (list(self), self.hashed)
+
+    def __missing__(self, word: str) -> int:
+        return self.first_hashed + crc32(word.encode()) % self.hashed
+
+
 @dataclass
 class Vocabulary:
-    """The most frequent words with their classes and log-shares of those."""
+    """Word numbers with their classes and log-shares of those. To the log-share of a hashed
+    number, the logarithm of the word's own count must be added."""
 
-    numbers: dict[str, int]
+    numbers: WordNumbers
     classes: np.ndarray
     log_share: np.ndarray
 
-    def read(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of texts in a row, with room around each, and each text's first word."""
+    def read(self, texts: list[str | None], hashed: list[list[str]] | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of texts in a row, with room around each, and each text's first word.
+        Each text's words with hashed numbers are added to ``hashed``."""
         pad = [np.full(2, OUTSIDE, np.int32)]
         parts, starts, at = pad[:], [], 2
         for text in texts:
             words = words_of(text)
-            parts += [np.fromiter(map(self.numbers.get, words, repeat(RARE)), np.int32, len(words)), *pad]
+            numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
+            if hashed is not None:
+                hashed.append([words[i] for i in np.flatnonzero(numbers >= self.numbers.first_hashed).tolist()])
+            parts += [numbers, *pad]
             starts.append(at)
             at += len(words) + 2
         return np.concatenate(parts), np.array(starts, np.int64)
 
 
-def build_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """Count the words of all documents and keep the ``size`` most frequent."""
+def build_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> tuple[Vocabulary, DataFrame]:
+    """Count the words of all documents and number the ``size`` most frequent. The others
+    share hashed numbers and classes, of which a larger corpus has more; their own counts
+    are returned as a table of word and n."""
     def count(batches):
         seen: Counter[str] = Counter()
 
@@ -75,32 +98,35 @@ def build_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> Vocabulary:
                 yield flush()
         yield flush()
 
-    counts = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    ranked = F.struct((-F.col("n")).alias("less"), "word")
-    top = counts.orderBy(ranked).limit(size).collect()
-    known = sum(r["n"] for r in top)
-    every = docs.sparkSession.createDataFrame([(r["word"],) for r in top], "word string") if top else None
-    rest = counts.join(F.broadcast(every), "word", "left_anti") if top else counts
-    rare = rest.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "word_counts")
+    (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+     .write.parquet(path))
+    counts = spark.read.parquet(path)
+    top = counts.orderBy(F.col("n").desc(), "word").limit(size).collect()
+    rest = counts.join(F.broadcast(spark.createDataFrame([(r["word"],) for r in top], "word string")), "word", "left_anti")
+    hashed = max(1, math.isqrt(rest.agg(F.sum("n")).first()[0] or 0))
+    hashed_classes = math.isqrt(math.isqrt(hashed))
+    in_class = dict(rest.groupBy((F.crc32("word") % hashed % hashed_classes).alias("k")).agg(F.sum("n")).collect())
     # Frequent words have classes of their own; rarer ones share one, by the root of the counts.
-    n = np.array([1, max(1, rare[0]), *(r["n"] for r in top)], float)
-    mass = np.cumsum(np.sqrt(n[2:])) / max(1.0, np.sqrt(n[2:]).sum())
-    classes = np.concatenate([[0, 0], 1 + np.minimum((mass * (CLASSES - 1)).astype(int), CLASSES - 2)])
+    n = np.array([r["n"] for r in top], float)
+    mass = np.cumsum(np.sqrt(n)) / max(1.0, np.sqrt(n).sum())
+    classes = np.minimum((mass * CLASSES).astype(int), CLASSES - 1)
     share = n / np.bincount(classes, n, CLASSES)[classes]
-    share[RARE] = 1 / max(1, rare[1])
-    return Vocabulary({r["word"]: i for i, r in enumerate(top, 2)}, classes, np.log(share)) if known else \
-        Vocabulary({}, np.zeros(2, int), np.zeros(2))
+    kind = np.arange(hashed) % hashed_classes
+    of_hashed = np.array([1 / in_class.get(k, 1) for k in range(hashed_classes)])[kind]
+    return Vocabulary(WordNumbers([r["word"] for r in top], hashed), np.concatenate([[0], classes, CLASSES + kind]),
+                      np.log(np.concatenate([[1], share, of_hashed]))), rest
 
 
 class WindowNetwork:
     """Neighbouring words' vectors, summed and squashed, predict the class in the middle."""
 
-    def __init__(self, words: int, weights: np.ndarray | None = None):
-        self._shapes = [(len(AROUND) * words, HIDDEN), (HIDDEN, CLASSES), (1, CLASSES)]
-        self.words = words
+    def __init__(self, known: Vocabulary, weights: np.ndarray | None = None):
+        self.words, classes = len(known.classes), int(known.classes.max()) + 1
+        self._shapes = [(len(AROUND) * self.words, HIDDEN), (HIDDEN, classes), (1, classes)]
         if weights is None:
             draw = np.random.default_rng(7)
-            weights = np.concatenate([draw.normal(0, 0.1, a * b) for a, b in self._shapes[:2]] + [np.zeros(CLASSES)])
+            weights = np.concatenate([draw.normal(0, 0.1, a * b) for a, b in self._shapes[:2]] + [np.zeros(classes)])
         self.weights = weights.astype(np.float32)
         cuts = np.cumsum([0] + [a * b for a, b in self._shapes])
         self.vectors, self.out, self.bias = (self.weights[lo:hi].reshape(s) for lo, hi, s in
@@ -145,7 +171,7 @@ def _train_round(docs: DataFrame, known: Vocabulary, weights: np.ndarray, turn:
 
     def train(batches):
         known, weights = shared.value
-        net, seen = WindowNetwork(len(known.classes), weights.copy()), 0
+        net, seen = WindowNetwork(known, weights.copy()), 0
         for batch in slices(batches):
             text, _ = known.read(batch.column("text").to_pylist())
             masked = np.flatnonzero(text != OUTSIDE)[turn::ROUNDS]
@@ -178,25 +204,27 @@ def _train_round(docs: DataFrame, known: Vocabulary, weights: np.ndarray, turn:
     return sum(np.frombuffer(r["weights"], np.float32) * (r["n"] / total) for r in rows).astype(np.float32)
 
 
-def score_documents(docs: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     """Train on all documents, then score each by how well its words fit their neighbours.
 
     Returns doc_id, n_words, log_likelihood (the sum over all words) and mean_log_likelihood,
     which compares texts of different length. Null and blank texts have no words, a sum of 0
-    and no mean. Repeated rows count each time in training and score alike.
+    and no mean. Repeated rows count each time in training and score alike. ``vocabulary`` is
+    the number of words with vectors of their own.
     """
     docs = id_and_text(docs)
-    known = build_vocabulary(docs)
-    weights = WindowNetwork(len(known.classes)).weights
+    known, counts = build_vocabulary(docs, vocabulary)
+    weights = WindowNetwork(known).weights
     for turn in range(ROUNDS):
         weights = _train_round(docs, known, weights, turn)
     shared = docs.sparkSession.sparkContext.broadcast((known, weights))
 
     def score(batches):
         known, weights = shared.value
-        net = WindowNetwork(len(known.classes), weights)
+        net, row = WindowNetwork(known, weights), first_number()
         for batch in slices(batches):
-            text, starts = known.read(batch.column("text").to_pylist())
+            hashed: list[list[str]] = []
+            text, starts = known.read(batch.column("text").to_pylist(), hashed)
             logs = np.zeros(len(text))
             inside = np.flatnonzero(text != OUTSIDE)
             for lo in range(0, len(inside), BATCH):
@@ -204,11 +232,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 logs[at] = net.log_probabilities(text, at, known.classes[text[at]]) + known.log_share[text[at]]
             total = np.add.reduceat(logs, starts)
             words = np.diff(np.append(starts, len(text))) - 2
-            mean = pa.array(total / np.maximum(words, 1), mask=words == 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(total), mean],
-                                             ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    return docs.mapInArrow(score, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(row, row + len(words))), batch.column("doc_id"), pa.array(words, pa.int64()),
+                 pa.array(total), pa.array(hashed, pa.list_(pa.string()))], ["row", "doc_id", "n_words", "total", "hashed"])
+            row += len(words)
+
+    path = new_run_dir(docs.sparkSession, "document_scores")
+    docs.mapInArrow(score, "row long, doc_id long, n_words long, total double, hashed array<string>").write.parquet(path)
+    scored = docs.sparkSession.read.parquet(path)
+    # Words that occur once have a logarithm of 0.
+    own = (scored.select("row", F.explode("hashed").alias("word")).join(counts.where("n > 1"), "word")
+           .groupBy("row").agg(F.sum(F.log("n")).alias("own")))
+    total = F.col("total") + F.coalesce("own", F.lit(0.0))
+    return scored.drop("hashed").join(own, "row", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def document_scores_from_tables(spark: SparkSession, folder: str) -> DataFrame:
