@@ -31,6 +31,7 @@ BLOCK_PIECES = 200_000
 
 _SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64))
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACE_BITS = np.uint64(24)
 
 
@@ -68,7 +69,8 @@ def anchor_runs(text: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     powers = np.cumprod(np.full(len(text) + 1, _BASE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SYMBOLS[text] * powers[:-1])])
     bytes_in = sums[first + count + LENGTH - 1] - sums[first]
-    piece = mix(bytes_in * powers[len(text) - first]) ^ (count.astype(np.uint64) * _BASE)
+    # Scaled back to the run's start, so that equal runs have equal hashes wherever they are.
+    piece = mix(bytes_in * np.cumprod(np.full(len(text), _INVERSE))[first]) ^ (count.astype(np.uint64) * _BASE)
     doc = np.searchsorted(starts, first, "right") - 1
     return hashes[anchor[first]], piece, doc, first - starts[doc], count, anchor[first] - first
 
