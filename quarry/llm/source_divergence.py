@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.batches import SLICE_BYTES, slices
 from quarry.session import new_run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
@@ -142,7 +142,6 @@ def source_divergences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> D
     without any kept term is compared all the same, a language's only source has no pairs.
     Repeated rows count each time.
     """
-    spark = docs.sparkSession
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     # Dealt by term once: the counts of a term in each source and its stripe meet in one task.
     merged = (term_stripes(docs).repartition("lang", "term").groupBy("lang", "term", "source")
@@ -150,9 +149,7 @@ def source_divergences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> D
               .groupBy("lang", "term").agg(F.sum("docs").alias("docs"),
                                            F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("stripe"))
               .where(F.col("docs") >= min_documents).drop("docs"))
-    path = new_run_dir(spark, "term_stripes")
-    merged.write.parquet(path)
-    kept = spark.read.schema(merged.schema).parquet(path)
+    kept = stored(merged, new_run_dir(docs.sparkSession, "term_stripes"))
 
     groups = docs.select("lang", "source").distinct()
     totals = (kept.select("lang", F.explode("stripe").alias("source", "count")).groupBy("lang", "source")
