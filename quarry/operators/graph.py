@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.session import new_run_dir
+from quarry.sources.tables import stored
 
 
 def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst: str) -> DataFrame:
@@ -25,16 +26,11 @@ def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst:
     Returns (graph_keys..., vertex, component). Vertices without an edge to another one,
     such as those with only loops, are not listed.
     """
-    spark, keys = edges.sparkSession, list(graph_keys)
-    folder = new_run_dir(spark, "connected_components")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
-
+    keys = list(graph_keys)
+    folder = new_run_dir(edges.sparkSession, "connected_components")
     pairs = edges.select(*keys, F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
     left = stored(pairs.unionByName(pairs.select(*keys, F.col("b").alias("a"), F.col("a").alias("b")))
-                  .distinct(), "edges-0")
+                  .distinct(), f"{folder}/edges-0")
     merges: list[DataFrame] = []
     while not left.isEmpty():
         turn = len(merges)
@@ -44,11 +40,11 @@ def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst:
             return F.struct(order.alias("order"), F.col(vertex).alias("id"))
 
         into = stored(left.groupBy(*keys, "a").agg(F.min(placed("b")).alias("__first"))
-                      .select(*keys, "a", F.least(placed("a"), "__first")["id"].alias("into")), f"merges-{turn}")
+                      .select(*keys, "a", F.least(placed("a"), "__first")["id"].alias("into")), f"{folder}/merges-{turn}")
         merges.append(into)
         left = stored(left.join(into, [*keys, "a"]).select(*keys, F.col("into").alias("__a"), F.col("b").alias("a"))
                       .join(into, [*keys, "a"]).select(*keys, F.col("__a").alias("a"), F.col("into").alias("b"))
-                      .where(F.col("a") != F.col("b")).distinct(), f"edges-{turn + 1}")
+                      .where(F.col("a") != F.col("b")).distinct(), f"{folder}/edges-{turn + 1}")
     if not merges:
         return left.select(*keys, F.col("a").alias("vertex"), F.col("b").alias("component"))
     # Follow the merges back from the last round to the original vertices.
@@ -56,6 +52,6 @@ def connected_components(edges: DataFrame, graph_keys: list[str], src: str, dst:
     while merges:
         later = ends.select(*keys, F.col("a").alias("into"), F.col("into").alias("__end"))
         ends = stored(merges.pop().join(later, [*keys, "into"], "left")
-                      .select(*keys, "a", F.coalesce("__end", "into").alias("into")), f"ends-{len(merges)}")
+                      .select(*keys, "a", F.coalesce("__end", "into").alias("into")), f"{folder}/ends-{len(merges)}")
     smallest = ends.groupBy(*keys, "into").agg(F.min("a").alias("component"))
     return ends.join(smallest, [*keys, "into"]).select(*keys, F.col("a").alias("vertex"), "component")

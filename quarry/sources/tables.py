@@ -97,3 +97,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(folder, name))
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame as a new table and read it back, so that what follows starts from files
+    and is planned by their real size. For the rounds of iterative jobs."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
