@@ -149,7 +149,8 @@ def source_divergences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> D
               .groupBy("lang", "term").agg(F.sum("docs").alias("docs"),
                                            F.map_from_entries(F.collect_list(F.struct("source", "count"))).alias("stripe"))
               .where(F.col("docs") >= min_documents).drop("docs"))
-    kept = stored(merged, new_run_dir(docs.sparkSession, "term_stripes"))
+    folder = new_run_dir(docs.sparkSession, "term_stripes")
+    kept = stored(merged, f"{folder}/kept")
 
     groups = docs.select("lang", "source").distinct()
     totals = (kept.select("lang", F.explode("stripe").alias("source", "count")).groupBy("lang", "source")
@@ -158,6 +159,8 @@ def source_divergences(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> D
     languages = (groups.join(totals, ["lang", "source"], "left").groupBy("lang").agg(order.alias("in_order"))
                  .join(kept.groupBy("lang").agg(F.count("*").alias("kept")), "lang")
                  .select("lang", "kept", F.col("in_order.source").alias("sources"), F.col("in_order.total").alias("totals")))
+    # One row a language: as a stored table its size is known, and the stripes stay where they are.
+    languages = stored(languages, f"{folder}/languages")
     full = kept.join(languages, "lang").select(
         "lang", "term", "kept", "sources", "totals",
         F.transform("sources", lambda s: F.coalesce(F.try_element_at("stripe", s), F.lit(0))).alias("counts"))
