@@ -100,7 +100,10 @@ def judge_pages(pages: DataFrame, rules: DataFrame, block_from: float = BLOCK_FR
     or empty html count as none. Repeated rows are judged each.
     """
     located = with_host_and_path(pages.select("page_id", "url")).drop("url")
-    by_host = _host_rules(located.select("host").where("host <> ''").distinct(), rules)
+    # Tables with a row per host are stored, so that small ones are known to be small and pages
+    # of a frequent host need not meet in one task.
+    folder = new_run_dir(pages.sparkSession, "page_verdicts")
+    by_host = stored(_host_rules(located.select("host").where("host <> ''").distinct(), rules), f"{folder}/rules")
     fitting = F.array_max(F.filter("rules", lambda r: F.col("path").startswith(r["path"])))
     ruled = (located.join(by_host, "host", "left").withColumn("best", fitting)
              .select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("stated")))
@@ -109,6 +112,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, block_from: float = BLOCK_FR
         for verdict, name in (("allow", "trust"), ("block", "distrust"))])
     hosts = propagate(host_links(pages), seeds).select(
         "host", (F.col("distrust") / (F.col("trust") + F.col("distrust"))).alias("distrust"))
+    hosts = stored(hosts, f"{folder}/hosts")
     follows = F.when(F.col("distrust") >= block_from, "block").otherwise("allow")
     return (ruled.join(hosts, "host", "left")
             .select("page_id", "host", "path", "rule", F.coalesce("stated", follows).alias("verdict"), "distrust"))
