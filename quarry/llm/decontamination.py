@@ -23,6 +23,7 @@ Q = 10
 EDIT_SHARE = 0.06
 BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
+_PORTION = 1 << 21
 
 _SPACED = np.array([32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
 
@@ -63,6 +64,19 @@ def edits(passage: np.ndarray, region: np.ndarray, budget: int) -> int:
     return int(column.min())
 
 
+def shortened(text: np.ndarray, starts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with runs of one repeated byte cut to ``most`` bytes."""
+    if len(text) <= most:
+        return text, starts
+    begins = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
+    if np.diff(begins, append=len(text)).max() <= most:
+        return text, starts
+    begins = np.union1d(begins, starts[:-1][starts[:-1] < len(text)])
+    lengths = np.diff(begins, append=len(text))
+    kept = np.arange(len(text)) - np.repeat(begins, lengths) < most
+    return text[kept], np.concatenate([[0], np.cumsum(kept)])[starts]
+
+
 @dataclass
 class PassageIndex:
     """The q-grams of some passages, and the edit budget and bound of each passage."""
@@ -82,9 +96,24 @@ class PassageIndex:
         self.at = np.concatenate([np.arange(len(c)) for c in codes])[order]
         self.known = np.zeros(1 << _FILTER_BITS, bool)
         self.known[_slot(self.codes)] = True
+        # No match within its edit budget can hold a longer run of one byte, so texts may do
+        # without the rest of such runs.
+        runs = [np.diff(np.flatnonzero(np.concatenate([[True], p[1:] != p[:-1], [True]]))).max() for p in self.passages]
+        self.longest_run = int(((self.budget + 1) * (np.array(runs) + 1)).max()) + 1
+
+    def _bands(self, hits: np.ndarray, low: np.ndarray, many: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Diagonal bands with shared q-grams, as packed numbers, and how many each has."""
+        entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+        at, item = np.repeat(hits, many), self.item[entry]
+        doc = np.searchsorted(starts, at, "right") - 1
+        # Passages start at or before a document's text only within their edit budget.
+        band = (at - starts[doc] - self.at[entry] + (1 << 20)) // (self.budget[item] + 1)
+        packed = (doc * len(self.passages) + item) << 32
+        return np.unique(np.concatenate([packed | band, packed | (band - 1)]), return_counts=True)
 
     def find(self, text: np.ndarray, starts: np.ndarray) -> dict[tuple[int, int], int]:
         """Edits by (document, passage) for texts in a row."""
+        text, starts = shortened(text, starts, self.longest_run)
         codes = grams(text)
         hits = np.flatnonzero(self.known[_slot(codes)])
         low = np.searchsorted(self.codes, codes[hits], "left")
@@ -92,15 +121,12 @@ class PassageIndex:
         hits, low, many = hits[many > 0], low[many > 0], many[many > 0]
         if not len(hits):
             return {}
-        entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        at, item = np.repeat(hits, many), self.item[entry]
-        doc = np.searchsorted(starts, at, "right") - 1
-        width = self.budget[item] + 1
-        # Passages start at or before a document's text only within their edit budget.
-        band = (at - starts[doc] - self.at[entry] + (1 << 20)) // width
-        keys = np.concatenate([np.stack([doc, item, band]), np.stack([doc, item, band - 1])], axis=1)
-        packed = (keys[0] * len(self.passages) + keys[1]) << 32 | keys[2]
-        bands, counts = np.unique(packed, return_counts=True)
+        # Frequent q-grams have many hits, so these are counted a portion at a time.
+        portion = np.cumsum(many) // _PORTION
+        cuts = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(hits)]
+        counted = [self._bands(hits[a:b], low[a:b], many[a:b], starts) for a, b in zip(cuts, cuts[1:])]
+        bands, place = np.unique(np.concatenate([c[0] for c in counted]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([c[1] for c in counted]))
         doc, item = np.divmod(bands >> 32, len(self.passages))
         found: dict[tuple[int, int], int] = {}
         for k in np.flatnonzero(counts >= self.bound[item]).tolist():

@@ -1,8 +1,8 @@
 """Finding credentials in documents with a ledger of what was scanned before.
 
-A version of a document is known by the SHA-256 of its text. The ledger holds the findings
-of every (text, rule set) pair seen so far; a scan reads only pairs that it lacks, adds
-them, and joins the findings back to every document that has the text.
+A version of a document is known by the SHA-256 of its text. The ledger tells which rules, in
+which version, have seen a text and what they found. A scan reads only pairs of a text and a
+rule that it lacks, adds them, and joins the findings back to every document that has the text.
 """
 
 from __future__ import annotations
@@ -18,15 +18,22 @@ from quarry.llm.batches import slices
 from quarry.session import new_run_dir
 from quarry.sources.tables import read_table
 
-# A private key runs to its END line. One that was cut off runs over the key lines that follow,
-# with real or written-out line breaks, or over long chunks if the line breaks were lost.
+# A private key runs to its END line if only headers, long chunks and a short rest lie between;
+# a text that merely mentions both lines keeps its words. A key that was cut off runs over the key
+# lines that follow, with real or written-out line breaks, or over long chunks if the line breaks
+# were lost.
 _BREAK = r"(?:\s|\\[nr])"
-_CUT_OFF_KEY = (rf"(?:{_BREAK}*(?:Proc-Type|DEK-Info):[^\S\n]*[^\s\\]+)*"
+_HEADERS = rf"(?:{_BREAK}*(?:Proc-Type|DEK-Info):[^\S\n]*[^\s\\]+)*"
+_BETWEEN = r"(?:\\[nr]|[^A-Za-z0-9+/=-]|-(?!----))++"
+_END_LINE = r"-----END [A-Z ]*PRIVATE KEY-----"
+# Nothing is tried twice (``++``), however long the text behind a key's first line is.
+_WHOLE_KEY = (rf"{_HEADERS}(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}}+)*+(?:{_BETWEEN}[A-Za-z0-9+/=]{{1,15}}+){{0,2}}+"
+              rf"(?:{_BETWEEN})?{_END_LINE}")
+_CUT_OFF_KEY = (rf"{_HEADERS}"
                 rf"(?:{_BREAK}+[A-Za-z0-9+/]{{24,}}=*(?:{_BREAK}+[A-Za-z0-9+/]+(?:==?|(?=\s*\Z)))?"
-                r"|[^\S\n]*(?:\n|\\[nr])(?:\s|\\[nr]|>)*[A-Za-z0-9+/]+=*(?=[^\S\n]*(?:\n|\\[nr]|\Z)))*")
-_KEY_BLOCK = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
-              r"(?:[^-]*(?:-(?!----(?:BEGIN|END) )[^-]*)*-----END [A-Z ]*PRIVATE KEY-----"
-              rf"|{_CUT_OFF_KEY})")
+                r"|[^\S\n]*(?:\n|\\[nr])(?:\s|\\[nr]|>)*[A-Za-z0-9+/]+=*(?=[^\S\n]*(?:\n|\\[nr]|\Z)))*"
+                rf"(?:(?:{_BREAK}|>)*{_END_LINE})?")
+_KEY_BLOCK = rf"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:{_WHOLE_KEY}|{_CUT_OFF_KEY})"
 
 # Base kinds come first; spans with the same start are listed in this order. A match counts
 # if the given group is long enough; one that is too short still uses up its characters.
@@ -45,9 +52,9 @@ HINTS = {"assign": ("passw", "secret", "token", "api"), "access": ("akia",), "ke
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
-def rules_version(rules: dict[str, tuple[str, int, int]]) -> str:
-    """Changes whenever a rule does."""
-    return hashlib.sha256(repr(list(rules.items())).encode()).hexdigest()[:16]
+def rule_versions(rules: dict[str, tuple[str, int, int]]) -> dict[str, str]:
+    """A name per rule that changes whenever the rule does."""
+    return {kind: f"{kind}:{hashlib.sha256(repr(rule).encode()).hexdigest()[:16]}" for kind, rule in rules.items()}
 
 
 def find_spans(text: str, compiled: dict[str, tuple[re.Pattern, int, int]]) -> list[dict]:
@@ -66,36 +73,48 @@ def _blob() -> Column:
 
 
 def scan_new_texts(docs: DataFrame, ledger: str, rules: dict[str, tuple[str, int, int]] | None = None) -> DataFrame:
-    """Scan the texts that the ledger lacks for these rules, add them to it, and return the
-    ledger's rows for these rules: blob and spans. ``ledger`` is a folder on shared storage."""
+    """Scan the texts with those rules that have not seen them yet, add the findings to the
+    ledger, and return what these rules found: blob and spans, for texts with any. ``ledger`` is
+    a folder on shared storage. Two scans at once may both add a text; it counts once."""
     rules = rules or RULES
-    spark, version = docs.sparkSession, rules_version(rules)
-    schema = f"blob binary, rules string, spans {SPANS}"
+    spark, versions = docs.sparkSession, rule_versions(rules)
+    schema = f"blob binary, rules array<string>, spans {SPANS}"
+    current = F.array(*map(F.lit, versions.values()))
     path = spark._jvm.org.apache.hadoop.fs.Path(ledger)
     texts = docs.select(_blob().alias("blob"), F.coalesce("text", F.lit("")).alias("text"))
     if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        seen = spark.read.schema(schema).parquet(ledger).where(F.col("rules") == version)
-        texts = texts.join(seen.select("blob"), "blob", "left_anti")
+        seen = (spark.read.schema(schema).parquet(ledger).select("blob", F.explode("rules").alias("rule"))
+                .where(F.col("rule").isin(*versions.values())).groupBy("blob").agg(F.collect_set("rule").alias("seen")))
+        unseen = F.array_except(current, F.coalesce("seen", F.array().cast("array<string>")))
+        texts = texts.join(seen, "blob", "left").select("blob", "text", unseen.alias("rules")).where(F.size("rules") > 0)
+    else:
+        texts = texts.withColumn("rules", current)
 
     def scan(batches):
         # ASCII: other letters that fold to these must not match.
         compiled = {kind: (re.compile(p, re.ASCII), group, least) for kind, (p, group, least) in rules.items()}
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in slices(batches):
-            spans = [find_spans(t, compiled) for t in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("blob"), pa.array(spans, kind)], ["blob", "spans"])
-
-    (texts.dropDuplicates(["blob"]).mapInArrow(scan, f"blob binary, spans {SPANS}")
-     .select("blob", F.lit(version).alias("rules"), "spans")
-     .write.mode("append").parquet(ledger))
-    return (spark.read.schema(schema).parquet(ledger).where(F.col("rules") == version)
-            .select("blob", "spans"))
+            spans = [find_spans(text, {kind: rule for kind, rule in compiled.items() if versions[kind] in unseen})
+                     for text, unseen in zip(batch.column("text").to_pylist(), batch.column("rules").to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column("blob"), batch.column("rules"), pa.array(spans, kind)],
+                                             ["blob", "rules", "spans"])
+
+    texts.dropDuplicates(["blob"]).mapInArrow(scan, schema).write.mode("append").parquet(ledger)
+    # Findings of other versions of a rule are left out, those of several scans are put together.
+    version = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])
+    valid = F.filter("spans", lambda s: F.array_contains("rules", version[s["kind"]]))
+    place = F.create_map(*[F.lit(x) for pair in enumerate(rules) for x in reversed(pair)])
+    in_order = F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans"))), lambda a, b: F.when(
+        a["start"] != b["start"], a["start"] - b["start"]).otherwise(place[a["kind"]] - place[b["kind"]]))
+    return (spark.read.schema(schema).parquet(ledger).where(F.size("spans") > 0)
+            .select("blob", valid.alias("spans")).where(F.size("spans") > 0)
+            .groupBy("blob").agg(in_order.alias("spans")))
 
 
 def with_spans(docs: DataFrame, ledger: str) -> DataFrame:
     """The documents with a column ``secret_spans`` from the ledger, empty if there are none."""
-    found = scan_new_texts(docs, ledger).where(F.size("spans") > 0)
-    found = found.select(F.col("blob").alias("__blob"), F.col("spans").alias("secret_spans"))
+    found = scan_new_texts(docs, ledger).select(F.col("blob").alias("__blob"), F.col("spans").alias("secret_spans"))
     return (docs.withColumn("__blob", _blob()).join(found, "__blob", "left").drop("__blob")
             .withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(SPANS))))
 
