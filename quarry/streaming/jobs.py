@@ -71,40 +71,48 @@ FULL_STATION_PARTIAL = T.StructType([*_WINDOW_FIELDS, T.StructField("station_id"
 MAX_FREE_PARTIAL = T.StructType([*_WINDOW_FIELDS, T.StructField("max_free_slots", T.IntegerType())])
 
 
+def _add_full_readings(parts: DataFrame) -> DataFrame:
+    return (parts.groupBy("window_start", "window_end")
+            .agg(F.sum("full_readings").cast("long").alias("full_readings")))
+
+
+def _distinct_full_stations(parts: DataFrame) -> DataFrame:
+    return parts.select(*FULL_STATION_PARTIAL.names).distinct()
+
+
+def _most_free_slots(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("window_start", "window_end").agg(F.max("max_free_slots").alias("max_free_slots"))
+
+
 def full_reading_counts(status: DataFrame, table: str, checkpoint: str, size: str = "2 seconds",
                         trigger: dict | None = None, timeout: float | None = None) -> StreamingQuery:
     return run_partial_aggregates(status, lambda b: stations.full_reading_counts(b, size),
-                                  table, checkpoint, trigger, timeout)
+                                  table, checkpoint, trigger, timeout, merge=_add_full_readings)
 
 
 def full_reading_counts_result(spark: SparkSession, table: str) -> DataFrame:
-    return (read_batches(spark, table, FULL_COUNT_PARTIAL)
-            .groupBy("window_start", "window_end")
-            .agg(F.sum("full_readings").cast("long").alias("full_readings")))
+    return _add_full_readings(read_batches(spark, table, FULL_COUNT_PARTIAL))
 
 
 def full_stations_per_window(status: DataFrame, table: str, checkpoint: str,
                              size: str = "2 seconds", trigger: dict | None = None,
                              timeout: float | None = None) -> StreamingQuery:
     return run_partial_aggregates(status, lambda b: stations.full_stations_per_window(b, size),
-                                  table, checkpoint, trigger, timeout)
+                                  table, checkpoint, trigger, timeout, merge=_distinct_full_stations)
 
 
 def full_stations_per_window_result(spark: SparkSession, table: str) -> DataFrame:
-    return (read_batches(spark, table, FULL_STATION_PARTIAL)
-            .select("window_start", "window_end", "station_id").distinct())
+    return _distinct_full_stations(read_batches(spark, table, FULL_STATION_PARTIAL))
 
 
 def max_free_slots(status: DataFrame, table: str, checkpoint: str, size: str = "2 seconds",
                    trigger: dict | None = None, timeout: float | None = None) -> StreamingQuery:
     return run_partial_aggregates(status, lambda b: stations.max_free_slots(b, size),
-                                  table, checkpoint, trigger, timeout)
+                                  table, checkpoint, trigger, timeout, merge=_most_free_slots)
 
 
 def max_free_slots_result(spark: SparkSession, table: str) -> DataFrame:
-    return (read_batches(spark, table, MAX_FREE_PARTIAL)
-            .groupBy("window_start", "window_end")
-            .agg(F.max("max_free_slots").alias("max_free_slots")))
+    return _most_free_slots(read_batches(spark, table, MAX_FREE_PARTIAL))
 
 
 def running_station_criticality(status: DataFrame, table: str, checkpoint: str,
@@ -115,7 +123,7 @@ def running_station_criticality(status: DataFrame, table: str, checkpoint: str,
     counts = (status.where(F.col("free_slots").isNotNull()).groupBy("station_id")
               .agg(F.count(F.lit(1)).alias("readings"),
                    F.count_if(F.col("free_slots") < min_free).alias("critical_readings")))
-    return run_updates(counts, table, checkpoint, trigger, timeout)
+    return run_updates(counts, table, checkpoint, ["station_id"], trigger, timeout)
 
 
 RUNNING_COUNTS = T.StructType([T.StructField("station_id", T.LongType()),
@@ -165,7 +173,7 @@ def live_window_aggregate(stream: DataFrame, aggs: dict[str, F.Column], table: s
               .agg(*[column.alias(name) for name, column in aggs.items()])
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       *keys, *aggs))
-    return run_updates(result, table, checkpoint, trigger, timeout)
+    return run_updates(result, table, checkpoint, ["window_start", "window_end", *keys], trigger, timeout)
 
 
 def live_windows_result(spark: SparkSession, table: str, schema: T.StructType,
@@ -197,13 +205,17 @@ def window_extremes(ticks: DataFrame, table: str, checkpoint: str, size: str,
                     timeout: float | None = None) -> StreamingQuery:
     """Per micro-batch, the highest and lowest price and tick count per (window, stock)."""
     return run_partial_aggregates(ticks, lambda b: prices.window_extremes(b, size, slide),
-                                  table, checkpoint, trigger, timeout)
+                                  table, checkpoint, trigger, timeout, merge=prices.merge_window_extremes)
 
 
 def window_extremes_result(spark: SparkSession, table: str) -> DataFrame:
     return prices.merge_window_extremes(read_batches(spark, table, EXTREMES_PARTIAL))
 
 
+def _distinct_flags(parts: DataFrame) -> DataFrame:
+    return parts.select(*FLAG_PARTIAL.names).distinct()
+
+
 def price_anomalies(ticks: DataFrame, bounds: DataFrame, table: str, checkpoint: str,
                     size: str = "10 seconds", slide: str | None = None,
                     cutoff=prices.DEFAULT_CUTOFF, trigger: dict | None = None,
@@ -217,11 +229,11 @@ def price_anomalies(ticks: DataFrame, bounds: DataFrame, table: str, checkpoint:
     def partial(batch: DataFrame) -> DataFrame:
         extremes = prices.window_extremes(prices.live_ticks(batch, cutoff), size, slide)
         return prices.anomalies_from_extremes(extremes, bounds)
-    return run_partial_aggregates(ticks, partial, table, checkpoint, trigger, timeout)
+    return run_partial_aggregates(ticks, partial, table, checkpoint, trigger, timeout, merge=_distinct_flags)
 
 
 def price_anomalies_result(spark: SparkSession, table: str) -> DataFrame:
-    return read_batches(spark, table, FLAG_PARTIAL).select(*FLAG_PARTIAL.names).distinct()
+    return _distinct_flags(read_batches(spark, table, FLAG_PARTIAL))
 
 
 # ---------------------------------------------------------------- text lines
@@ -268,7 +280,7 @@ def stream_word_counts(lines: DataFrame, table: str, checkpoint: str,
     """Running count per word in streaming state; changed counts are published after each
     micro-batch."""
     counts = word_tokens(lines).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
-    return run_updates(counts, table, checkpoint, trigger, timeout)
+    return run_updates(counts, table, checkpoint, ["token"], trigger, timeout)
 
 
 def stream_word_counts_result(spark: SparkSession, table: str) -> DataFrame:

@@ -1,25 +1,22 @@
 """Running streaming queries with checkpoints.
 
-Every sink here is exactly-once across restarts. File sinks commit through the
-checkpoint. Batch handlers write each attempt of a micro-batch into its own folder and
-then record (batch_id, attempt) in the table's commit log; readers take one committed
-attempt per batch. A batch replayed after a failure therefore never doubles the output,
-a crashed attempt is never read, and nothing is ever deleted.
+Every sink here is exactly-once across restarts. File sinks commit through the checkpoint;
+batch handlers write to tables with a commit log of their own (see ``batch_table``).
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-BATCH_COLUMN = "batch_id"
-ATTEMPT_COLUMN = "attempt"
-COMMIT_LOG = "_commits"
+from quarry.streaming.batch_table import (
+    BATCH_COLUMN, FOLD_AFTER, FoldedTable, batch_folder, new_attempt, read_batches, write_batch_folder)
+
+__all__ = ["batch_folder", "latest_per_key", "publish_text", "read_batches", "run_append", "run_batches", "run_console",
+           "run_partial_aggregates", "run_updates", "write_batch_folder"]
 
 
 def _with_trigger(writer, trigger: dict | None):
@@ -61,25 +58,6 @@ def run_console(stream: DataFrame, num_rows: int = 10, output_mode: str = "appen
     return _finish(_with_trigger(writer, trigger).start(), trigger, timeout)
 
 
-def new_attempt() -> str:
-    """Identifier of one attempt at writing a micro-batch (always read as text)."""
-    return "a" + uuid.uuid4().hex
-
-
-def batch_folder(root: str, batch_id: int, attempt: str) -> str:
-    return f"{root}/{BATCH_COLUMN}={batch_id}/{ATTEMPT_COLUMN}={attempt}"
-
-
-def write_batch_folder(df: DataFrame, table: str, batch_id: int,
-                       attempt: str | None = None) -> None:
-    """Write one attempt of a micro-batch into a batch-partitioned table and commit it."""
-    attempt = attempt or new_attempt()
-    df.write.parquet(batch_folder(table, batch_id, attempt))
-    commit = df.sparkSession.createDataFrame(
-        [(batch_id, attempt)], f"{BATCH_COLUMN} long, {ATTEMPT_COLUMN} string")
-    commit.coalesce(1).write.mode("append").parquet(f"{table}/{COMMIT_LOG}")
-
-
 def publish_text(lines: DataFrame, root: str, batch_id: int) -> None:
     """Write a micro-batch's lines as text exactly once, into a folder named by the batch.
 
@@ -108,44 +86,38 @@ def run_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None], che
 
 def run_partial_aggregates(stream: DataFrame, partial: Callable[[DataFrame], DataFrame],
                            table: str, checkpoint: str, trigger: dict | None = None,
-                           timeout: float | None = None) -> StreamingQuery:
+                           timeout: float | None = None,
+                           merge: Callable[[DataFrame], DataFrame] | None = None,
+                           fold_after: int = FOLD_AFTER) -> StreamingQuery:
     """Aggregate each micro-batch on its own and store the partial results per batch.
 
     Merging the partials (see ``read_batches``) gives results that count every row
     however late it arrives, while the stream itself keeps no state: nothing grows with
-    the number of open windows, and no watermark has to drop late rows.
+    the number of open windows, and no watermark has to drop late rows. With ``merge``, which
+    combines partial results, every ``fold_after`` of them become one while the stream runs.
     """
+    folded = FoldedTable(table, merge, fold_after) if merge else None
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(partial(batch), table, batch_id)
+        if folded:
+            folded.add(partial(batch), batch_id)
+        else:
+            write_batch_folder(partial(batch), table, batch_id)
     return run_batches(stream, handle, checkpoint, "append", trigger, timeout)
 
 
-def run_updates(aggregated: DataFrame, table: str, checkpoint: str, trigger: dict | None = None,
-                timeout: float | None = None) -> StreamingQuery:
+def run_updates(aggregated: DataFrame, table: str, checkpoint: str, keys: list[str],
+                trigger: dict | None = None, timeout: float | None = None) -> StreamingQuery:
     """Run a stateful streaming aggregation in update mode and publish the rows that
-    changed in each micro-batch to a batch-partitioned table."""
+    changed in each micro-batch to a batch-partitioned table. Folding keeps the latest
+    version of each row, known by ``keys``."""
+    folded = FoldedTable(table, lambda parts: latest_per_key(parts, keys))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_folder(batch, table, batch_id)
+        folded.add(batch, batch_id)
     return run_batches(aggregated, handle, checkpoint, "update", trigger, timeout)
 
 
-def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Read a batch-partitioned table written by the runners: one committed attempt per
-    micro-batch, with its ``batch_id``. Empty if no batch was committed."""
-    full_schema = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType()),
-                                T.StructField(ATTEMPT_COLUMN, T.StringType())])
-    try:
-        commits = spark.read.parquet(f"{table}/{COMMIT_LOG}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], full_schema).drop(ATTEMPT_COLUMN)
-        raise
-    chosen = commits.groupBy(BATCH_COLUMN).agg(F.min(ATTEMPT_COLUMN).alias(ATTEMPT_COLUMN))
-    parts = spark.read.schema(full_schema).parquet(table)
-    return parts.join(chosen, [BATCH_COLUMN, ATTEMPT_COLUMN], "left_semi").select(
-        *schema.names, BATCH_COLUMN)
-
-
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The most recent published version of each key's row."""
     values = [c for c in updates.columns if c not in keys and c != BATCH_COLUMN]
