@@ -8,9 +8,11 @@ texts that may hold a special token's string, always go through the tokenizer as
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +29,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+@contextmanager
+def _no_cycle_search():
+    """Keep Python from looking for reference cycles. Word lists have none, and with hundreds of
+    thousands of remembered words the search takes a quarter of the time."""
+    running = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if running:
+            gc.enable()
+
+
 class _Memory:
     """Ids by word; words that stay in use outlive those seen once."""
 
@@ -82,16 +97,18 @@ class TextEncoder:
             part = pieces[start:start + 20_000]
             coded = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
             ids = np.array(coded.ids, "<u4").tobytes()
-            at = np.array(coded.offsets, np.int64).reshape(-1, 2)[:, 0]
-            first = np.cumsum([0] + [len(p) + 1 for p in part])
-            cuts = (4 * np.searchsorted(at, first)).tolist()
+            # The tokenizer splits the joined text into the same pieces and numbers them.
+            cuts = (4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
             out += [ids[lo:hi] for lo, hi in zip(cuts, cuts[1:])]
         return out
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        pieces = [self._piece.findall(w.lower()) for w in words]
-        ids_of = self._pieces.of(set().union(*pieces)).__getitem__
-        return [b"".join(map(ids_of, p)) for p in pieces]
+        # A word of letters only is one piece; all others are split.
+        lowered = " ".join(words).lower().split(" ")
+        split = {w: self._piece.findall(w) for w in set(lowered) if not w.isalpha()}
+        ids = self._pieces.of({w for w in lowered if w not in split}.union(*split.values()))
+        joined = {w: b"".join([ids[p] for p in pieces]) for w, pieces in split.items()}
+        return [joined[w] if w in joined else ids[w] for w in lowered]
 
     def splits(self, text: str) -> bool:
         """Whether the text's ids are the ids of its words in a row."""
@@ -116,10 +133,12 @@ class TextEncoder:
                 counts[k] = before + len(self._tokenizer.encode(text[at:end], add_special_tokens=False).ids)
         return len(piece), counts
 
+    @_no_cycle_search()
     def by_word(self, texts: list[list[str]]) -> dict[str, bytes]:
         """Ids by word for all words of some texts that ``splits`` accepts."""
         return self._words.of(set().union(*texts))
 
+    @_no_cycle_search()
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text."""
         plain = [t.split() if t and self.splits(t) else None for t in texts]
