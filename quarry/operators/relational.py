@@ -54,12 +54,12 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[Column], cols: list
     return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in cols])
 
 
-def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``a`` that equal no row of ``b`` (null-safe), keeping the duplicates of
-    the remaining rows. Neither EXCEPT (which removes duplicates) nor EXCEPT ALL (which
-    removes one copy per match)."""
+def subtract_rows(a: DataFrame, b: DataFrame, on: list[str] | None = None) -> DataFrame:
+    """Rows of ``a`` that equal no row of ``b`` (null-safe) in all columns or those of ``on``,
+    keeping the duplicates of the remaining rows. Neither EXCEPT (which removes duplicates) nor
+    EXCEPT ALL (which removes one copy per match)."""
     cond = None
-    for c in a.columns:
+    for c in on or a.columns:
         part = a[c].eqNullSafe(b[c])
         cond = part if cond is None else cond & part
     return a.join(b, cond, "left_anti")

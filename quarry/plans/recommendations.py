@@ -6,7 +6,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import read_table
+from quarry.session import new_run_dir
+from quarry.sources.tables import read_table, stored
 
 
 def product_association_rules(reviews: DataFrame, min_holders: int = 5, min_share: float = 0.005,
@@ -18,8 +19,9 @@ def product_association_rules(reviews: DataFrame, min_holders: int = 5, min_shar
     antecedent, the consequent, the users holding all of them, the rule's confidence and
     its lift over the consequent's share of all users.
     """
-    baskets = (reviews.where("user_id IS NOT NULL AND product_id IS NOT NULL")
-               .groupBy("user_id").agg(F.collect_set("product_id").alias("items")).persist())
+    folder = new_run_dir(reviews.sparkSession, "product_association_rules")
+    baskets = stored(reviews.where("user_id IS NOT NULL AND product_id IS NOT NULL")
+                     .groupBy("user_id").agg(F.collect_set("product_id").alias("items")), f"{folder}/baskets")
     users = baskets.count()
     if users == 0:
         return reviews.sparkSession.createDataFrame(
@@ -28,8 +30,8 @@ def product_association_rules(reviews: DataFrame, min_holders: int = 5, min_shar
     # Half a user below the bound, so that rounding cannot move it.
     bound = max(min_holders - 0.5, min_share * users - 1e-6)
     model = FPGrowth(itemsCol="items", minSupport=min(bound / users, 1.0)).fit(baskets)
-    sets = (model.freqItemsets.where(F.col("freq") >= bound)
-            .select(F.sort_array("items").alias("items"), F.col("freq").alias("holders")).persist())
+    sets = stored(model.freqItemsets.where(F.col("freq") >= bound)
+                  .select(F.sort_array("items").alias("items"), F.col("freq").alias("holders")), f"{folder}/sets")
     rules = (sets.where(F.size("items") > 1)
              .select("items", "holders", F.explode("items").alias("consequent"))
              .select(F.array_remove("items", F.col("consequent")).alias("antecedent"),
@@ -57,9 +59,10 @@ def movie_recommendations(watched: DataFrame, movies: DataFrame, top: int = 10)
     first = (watched.join(catalogue, "movie_id")
              .groupBy("user_id", "movie_id", "genre").agg(F.min("start_time").alias("started")))
     latest = Window.partitionBy("user_id").orderBy(F.col("started").desc(), "movie_id")
-    ordered = (first.withColumn("__n", F.row_number().over(latest))
-               .withColumn("__held", (F.col("__n") == 1) & (F.count(F.lit(1)).over(
-                   Window.partitionBy("user_id")) > 1)).persist())
+    ordered = stored(first.withColumn("__n", F.row_number().over(latest))
+                     .withColumn("__held", (F.col("__n") == 1) & (F.count(F.lit(1)).over(
+                         Window.partitionBy("user_id")) > 1)),
+                     new_run_dir(first.sparkSession, "movie_recommendations"))
     seen = ordered.where("NOT __held")
     held = ordered.where("__held").select("user_id", F.col("movie_id").alias("held_out"))
     users = seen.groupBy("user_id").agg(F.count(F.lit(1)).alias("__seen")).join(

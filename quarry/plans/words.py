@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import band_label, capped_band
+from quarry.operators.ranking import with_ranks
 from quarry.sources.sinks import delivers, print_rows, write_text
 from quarry.sources.tables import read_table
 
@@ -45,6 +46,15 @@ def frequency_histogram(words: DataFrame, width: int = 100, last: int = 5) -> Da
             .agg(F.count(F.lit(1)).alias("words")))
 
 
+def word_coverage(words: DataFrame) -> DataFrame:
+    """Every word with its rank by frequency and the share of the text that it and all words
+    before it cover, to choose the size of a vocabulary. A word's rows are added up; words
+    without a known frequency above 0 are left out, equal ones are ranked by word."""
+    counted = words.groupBy("word").agg(F.sum("freq").alias("freq")).where("freq > 0")
+    ranked = with_ranks(counted, [F.col("freq").desc(), F.col("word")], "freq")
+    return ranked.select("word", "freq", "rank", (F.col("running") / F.col("total")).alias("coverage"))
+
+
 def write_near_max_words(result: DataFrame, path: str) -> None:
     """The words as text; their number is printed."""
     write_text(result, path)
@@ -70,6 +80,10 @@ def frequency_histogram_from_tables(spark: SparkSession, folder: str) -> DataFra
     return frequency_histogram(_words(spark, folder))
 
 
+def word_coverage_from_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return word_coverage(_words(spark, folder))
+
+
 # DuckDB SQL of the results over a view named word_frequencies, default parameters.
 
 PREFIX_STATS_SQL = """
@@ -87,3 +101,9 @@ FREQUENCY_HISTOGRAM_SQL = """
 SELECT 'Group ' || CAST(least(floor(freq / 100), 5) AS BIGINT) AS grp, count(*) AS words
 FROM word_frequencies WHERE freq IS NOT NULL GROUP BY 1
 """
+
+WORD_COVERAGE_SQL = """
+WITH w AS (SELECT word, sum(freq)::BIGINT AS freq FROM word_frequencies GROUP BY word HAVING sum(freq) > 0)
+SELECT word, freq, row_number() OVER o AS rank, (sum(freq) OVER o)::DOUBLE / (sum(freq) OVER ())::DOUBLE AS coverage
+FROM w WINDOW o AS (ORDER BY freq DESC, word ROWS UNBOUNDED PRECEDING)
+"""

@@ -69,14 +69,13 @@ def print_rows(df: DataFrame, path: str) -> None:
 def delivers(write: Callable[[DataFrame, str], None] = write_text):
     """Make a job over the tables also write its result into a new run folder.
 
-    The result is kept by the executors, so it is computed once for the file and for the
-    caller, who may release it with ``unpersist()``; lost parts are computed again. The
-    job without the writing stays available as ``__wrapped__``.
+    Nothing stays in the executors' storage: the files are written first, and the caller's frame
+    is computed when it is used. The job without the writing stays available as ``__wrapped__``.
     """
     def wrap(job: Callable[[SparkSession, str], DataFrame]):
         @wraps(job)
         def run(spark: SparkSession, folder: str) -> DataFrame:
-            result = job(spark, folder).persist()
+            result = job(spark, folder)
             name = job.__name__.split("_from_")[0]
             write(result, f"{new_run_dir(spark, name)}/output")
             return result
