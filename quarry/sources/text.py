@@ -1,4 +1,4 @@
-"""Text and delimited-file readers with declared schemas (no type inference)."""
+"""Text and delimited-file readers, most of them with declared schemas."""
 
 from __future__ import annotations
 
@@ -43,6 +43,14 @@ def read_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
             .option("inferSchema", True).csv(path))
 
 
+def read_untyped(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Headed delimited files with every column as text. Quoted fields may hold separators,
+    doubled quotes and line breaks; unquoted empty fields are null, quoted ones empty."""
+    return (spark.read.option("sep", sep).option("header", True).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("nullValue", _NULL_MARKER)
+            .option("emptyValue", "").option("mode", "FAILFAST").csv(path))
+
+
 # Column layout of review exports: header names in file order, with our column names.
 REVIEW_CSV_COLUMNS = [
     ("Id", "id", T.LongType()),
