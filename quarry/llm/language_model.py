@@ -4,7 +4,7 @@ A small network looks at two words on either side of a masked one and predicts i
 over all words of a document, the log-probabilities are its pseudo-log-likelihood. A word's
 probability is that of its class, given its neighbours, times its share of the class.
 Training runs where the documents are: every partition improves a copy of the network on
-its own texts, and the copies are averaged.
+its own texts and sends the rows of weights that it changed, which are averaged row by row.
 """
 
 from __future__ import annotations
@@ -16,21 +16,19 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import first_number, id_and_text, slices
 from quarry.session import new_run_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 VOCABULARY = 5000
 CLASSES = 128
 HIDDEN = 16
 AROUND = (-2, -1, 1, 2)
 ROUNDS = 2
-BATCH = 4096
-FAN_IN = 64
+BATCH = 3072
 # The word number of all places outside a document.
 OUTSIDE = 0
 
@@ -134,74 +132,101 @@ class WindowNetwork:
         self._squares = [np.full(s, 1e-6, np.float32) for s in self._shapes]
 
     def _forward(self, text: np.ndarray, at: np.ndarray):
+        # Logits have a row for each class and a column for each target.
         near = np.stack([text[at + shift] + k * self.words for k, shift in enumerate(AROUND)])
-        hidden = np.tanh(self.vectors[near].sum(0))
-        logits = hidden @ self.out
-        logits += self.bias
-        logits -= logits.max(1, keepdims=True)
+        hidden = np.tanh(sum(self.vectors.take(rows, 0) for rows in near))
+        logits = self.out.T @ hidden.T
+        logits += self.bias.T
+        logits -= logits.max(0)
         return near, hidden, logits
 
     def log_probabilities(self, text: np.ndarray, at: np.ndarray, classes: np.ndarray) -> np.ndarray:
         _, _, logits = self._forward(text, at)
-        chosen = logits[np.arange(len(at)), classes]
-        return chosen - np.log(np.exp(logits, out=logits).sum(1))
+        chosen = logits[classes, np.arange(len(at))]
+        return chosen - np.log(np.exp(logits, out=logits).sum(0))
 
     def learn(self, text: np.ndarray, at: np.ndarray, classes: np.ndarray, rate: float = 0.1) -> None:
         near, hidden, logits = self._forward(text, at)
         wrong = np.exp(logits, out=logits)
-        wrong *= 1 / (wrong.sum(1, keepdims=True) * np.float32(len(at)))
-        wrong[np.arange(len(at)), classes] -= np.float32(1 / len(at))
-        back = (wrong @ self.out.T) * (1 - hidden ** 2)
+        wrong *= 1 / (wrong.sum(0) * np.float32(len(at)))
+        wrong[classes, np.arange(len(at))] -= np.float32(1 / len(at))
+        back = (self.out @ wrong) * (1 - hidden.T ** 2)
         # Only the vectors of words that are near a target change.
-        order = np.argsort(near, axis=None, kind="stable")
-        rows = near.ravel()[order]
-        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-        rows, slope = rows[first], np.add.reduceat(back[order % len(at)], first)
+        rows, place = np.unique(near, return_inverse=True)
+        place = place.reshape(near.shape)
+        slope = np.stack([sum(np.bincount(where, column, len(rows)) for where in place) for column in back], 1)
         self._squares[0][rows] += slope ** 2
         self.vectors[rows] -= rate * slope / np.sqrt(self._squares[0][rows])
-        for weights, slope, squares in zip((self.out, self.bias), (hidden.T @ wrong, wrong.sum(0, keepdims=True)),
+        for weights, slope, squares in zip((self.out, self.bias), ((wrong @ hidden).T, wrong.sum(1)[None]),
                                            self._squares[1:]):
             squares += slope ** 2
             weights -= rate * slope / np.sqrt(squares)
 
 
-def _train_round(docs: DataFrame, known: Vocabulary, weights: np.ndarray, turn: int) -> np.ndarray:
+def _number_words(docs: DataFrame, known: Vocabulary) -> DataFrame:
+    """Store each document's word numbers, so that its text is split only once more. ``row`` tells
+    repeated rows apart; ``hashed`` holds the words with shared numbers."""
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def number(batches):
+        row = first_number()
+        for batch in slices(batches):
+            hashed: list[list[str]] = []
+            text, starts = shared.value.read(batch.column("text").to_pylist(), hashed)
+            ends = np.append(starts[1:], len(text)) - 2
+            rows = np.arange(row, row + len(starts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), batch.column("doc_id"),
+                 pa.array([text[lo:hi].tobytes() for lo, hi in zip(starts.tolist(), ends.tolist())], pa.binary()),
+                 pa.array(hashed, pa.list_(pa.string()))], ["row", "doc_id", "numbers", "hashed"])
+            row += len(starts)
+
+    return stored(docs.mapInArrow(number, "row long, doc_id long, numbers binary, hashed array<string>"),
+                  new_run_dir(docs.sparkSession, "word_numbers"))
+
+
+def _in_a_row(numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The stored texts of a batch as ``Vocabulary.read`` returns them."""
+    gap = np.full(2, OUTSIDE, np.int32).tobytes()
+    texts = numbers.to_pylist()
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // 4 + 2
+    return np.frombuffer(gap + b"".join([t + gap for t in texts]), np.int32), 2 + np.cumsum(sizes) - sizes
+
+
+def _as_rows(weights: np.ndarray) -> np.ndarray:
+    """All weights in rows of ``HIDDEN``, the last one filled up; a word's vector is one row."""
+    return np.append(weights, np.zeros(-len(weights) % HIDDEN, np.float32)).reshape(-1, HIDDEN)
+
+
+def _train_round(numbered: DataFrame, known: Vocabulary, weights: np.ndarray, turn: int) -> np.ndarray:
     """One pass in which every ``ROUNDS``-th word is a target; all passes together mask each word once."""
-    shared = docs.sparkSession.sparkContext.broadcast((known, weights))
+    shared = numbered.sparkSession.sparkContext.broadcast((known, weights))
+    columns = [f"w{i}" for i in range(HIDDEN)]
 
     def train(batches):
         known, weights = shared.value
         net, seen = WindowNetwork(known, weights.copy()), 0
-        for batch in slices(batches):
-            text, _ = known.read(batch.column("text").to_pylist())
+        for batch in slices(batches, "numbers"):
+            text, _ = _in_a_row(batch.column("numbers"))
             masked = np.flatnonzero(text != OUTSIDE)[turn::ROUNDS]
             for lo in range(0, len(masked), BATCH):
                 at = masked[lo:lo + BATCH]
                 net.learn(text, at, known.classes[text[at]])
             seen += len(masked)
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([seen], pa.int64()),
-                 pa.array([(net.weights * np.float32(1)).tobytes()], pa.binary())], ["part", "n", "weights"])
-
-    def average(table: pa.Table) -> pa.Table:
-        n = table.column("n").to_numpy()
-        total = sum(np.frombuffer(w.as_py(), np.float32) * (k / n.sum()) for k, w in zip(n, table.column("weights")))
-        part = table.column("part").to_numpy()[0]
-        return pa.table([pa.array([part], pa.int64()), pa.array([n.sum()], pa.int64()),
-                         pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["part", "n", "weights"])
-
-    schema = "part long, n long, weights binary"
-    trained = docs.select("text").mapInArrow(train, schema)
-    # A tree keeps the copies that one task averages few: 64 ** 3 partitions in three steps.
-    for _ in range(3):
-        trained = (trained.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part")
-                   .applyInArrow(average, schema))
-    rows = trained.collect()
-    if not rows:
-        return weights
-    total = sum(r["n"] for r in rows)
-    return sum(np.frombuffer(r["weights"], np.float32) * (r["n"] / total) for r in rows).astype(np.float32)
+        after = _as_rows(net.weights)
+        changed = np.flatnonzero((after != _as_rows(weights)).any(1))
+        for lo in range(0, len(changed), BATCH):
+            rows = changed[lo:lo + BATCH]
+            values = after[rows].astype(float) * seen
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(np.full(len(rows), seen)),
+                                              *map(pa.array, np.ascontiguousarray(values.T))], ["row", "n", *columns])
+
+    changed = (numbered.select("numbers")
+               .mapInArrow(train, "row long, n long, " + ", ".join(f"{c} double" for c in columns))
+               .groupBy("row").agg(*[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in columns])).toArrow()
+    trained = _as_rows(weights)
+    trained[changed.column("row").to_numpy()] = np.stack([changed.column(c).to_numpy() for c in columns], 1)
+    return trained.ravel()[:len(weights)]
 
 
 def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
@@ -214,37 +239,34 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
     """
     docs = id_and_text(docs)
     known, counts = build_vocabulary(docs, vocabulary)
+    numbered = _number_words(docs, known)
     weights = WindowNetwork(known).weights
     for turn in range(ROUNDS):
-        weights = _train_round(docs, known, weights, turn)
+        weights = _train_round(numbered, known, weights, turn)
     shared = docs.sparkSession.sparkContext.broadcast((known, weights))
 
     def score(batches):
         known, weights = shared.value
-        net, row = WindowNetwork(known, weights), first_number()
-        for batch in slices(batches):
-            hashed: list[list[str]] = []
-            text, starts = known.read(batch.column("text").to_pylist(), hashed)
+        net = WindowNetwork(known, weights)
+        for batch in slices(batches, "numbers"):
+            text, starts = _in_a_row(batch.column("numbers"))
             logs = np.zeros(len(text))
             inside = np.flatnonzero(text != OUTSIDE)
             for lo in range(0, len(inside), BATCH):
                 at = inside[lo:lo + BATCH]
                 logs[at] = net.log_probabilities(text, at, known.classes[text[at]]) + known.log_share[text[at]]
-            total = np.add.reduceat(logs, starts)
             words = np.diff(np.append(starts, len(text))) - 2
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(words))), batch.column("doc_id"), pa.array(words, pa.int64()),
-                 pa.array(total), pa.array(hashed, pa.list_(pa.string()))], ["row", "doc_id", "n_words", "total", "hashed"])
-            row += len(words)
+                [batch.column("row"), batch.column("doc_id"), pa.array(words, pa.int64()),
+                 pa.array(np.add.reduceat(logs, starts))], ["row", "doc_id", "n_words", "total"])
 
-    path = new_run_dir(docs.sparkSession, "document_scores")
-    docs.mapInArrow(score, "row long, doc_id long, n_words long, total double, hashed array<string>").write.parquet(path)
-    scored = docs.sparkSession.read.parquet(path)
+    scored = numbered.select("row", "doc_id", "numbers").mapInArrow(
+        score, "row long, doc_id long, n_words long, total double")
     # Words that occur once have a logarithm of 0.
-    own = (scored.select("row", F.explode("hashed").alias("word")).join(counts.where("n > 1"), "word")
+    own = (numbered.select("row", F.explode("hashed").alias("word")).join(counts.where("n > 1"), "word")
            .groupBy("row").agg(F.sum(F.log("n")).alias("own")))
     total = F.col("total") + F.coalesce("own", F.lit(0.0))
-    return scored.drop("hashed").join(own, "row", "left").select(
+    return scored.join(own, "row", "left").select(
         "doc_id", "n_words", total.alias("log_likelihood"),
         F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
