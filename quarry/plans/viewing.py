@@ -73,7 +73,7 @@ def unknown_movie_views(watched: DataFrame, movies: DataFrame) -> DataFrame:
         "user_id", "movie_id", "start_time", "end_time")
 
 
-def _viewing_instant(text: str) -> F.Column:
+def viewing_instant(text: str) -> F.Column:
     """A 'yyyyMMddHHmm' string as a wall-clock timestamp; null when it is malformed."""
     c = F.col(text)
     well_formed = c.rlike("^[0-9]{12}$")
@@ -89,7 +89,7 @@ def viewing_time_per_genre(watched: DataFrame, movies: DataFrame) -> DataFrame:
     formed, end not before start) and the minutes watched over those. Catalogue copies
     of a movie count once. Times are wall-clock values, so no time zone shifts them."""
     catalogue = movies.select("movie_id", "genre").distinct()
-    minutes = F.timestamp_diff("MINUTE", _viewing_instant("start_time"), _viewing_instant("end_time"))
+    minutes = F.timestamp_diff("MINUTE", viewing_instant("start_time"), viewing_instant("end_time"))
     timed = watched.select("user_id", "movie_id", minutes.alias("__minutes"))
     usable = F.col("__minutes") >= 0
     return (timed.join(catalogue, "movie_id", "inner").where(F.col("genre").isNotNull())
