@@ -26,9 +26,14 @@ def consecutive_runs(points: DataFrame, key: str, time_col: str, state_col: str,
     spread = (points.select(key, F.col(time_col).alias("__t"), F.col(state_col).alias("__s"),
                             F.floor(F.col(time_col) / bucket_width).alias("__b"))
               .repartition(key, "__b"))
-    moments = spread.groupBy(key, "__b", "__t").agg(F.max("__s").alias("__s"),
-                                                    F.count(F.lit(1)).alias("__n"))
+    # One sort serves every step up to the runs; a hash table of all times would need far more
+    # memory than it saves, as few points share a time.
     in_bucket = Window.partitionBy(key, "__b").orderBy("__t")
+    same_time = in_bucket.rangeBetween(Window.currentRow, Window.currentRow)
+    moments = (spread.select(key, "__b", "__t", F.max("__s").over(same_time).alias("__s"),
+                             F.count(F.lit(1)).over(same_time).alias("__n"),
+                             (F.row_number().over(in_bucket) == F.count(F.lit(1)).over(in_bucket)).alias("__last"))
+               .where("__last"))
     breaking = breaks(F.lag("__t").over(in_bucket), F.lag("__s").over(in_bucket),
                       F.col("__t"), F.col("__s"))
     pieces = (moments.withColumn("__new", F.coalesce(breaking, F.lit(False)).cast("int"))

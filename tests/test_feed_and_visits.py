@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,17 @@ def test_runs_do_not_depend_on_the_bucket_width(spark):
     assert all(r == results[0] for r in results)
 
 
+def test_runs_keep_no_table_of_all_times(spark):
+    points = spark.createDataFrame([("a", 1, True), ("a", 1, False), ("a", 2, True), ("b", 9, False)],
+                                   "k string, t long, s boolean")
+    runs = consecutive_runs(points, "k", "t", "s", lambda _, a, __, b: a != b, 10)
+    assert bag(runs.select("k", "start", "end", "state", "times", "rows")) == [
+        ("a", 1, 2, True, 2, 3), ("b", 9, 9, False, 1, 1)]
+    # Sorting can spill row by row; grouping by time would hold nearly every point in memory.
+    plan = runs._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window [" in plan and not re.search(r"Aggregate \[[^\]]*__t#", plan)
+
+
 def test_visits_end_after_more_than_the_gap(spark):
     # Made-up log lines, some of them damaged.
     lines = ["9.9.9.9 - - [28/Feb/2025:23:50:00 +0000] a", "9.9.9.9 - - [01/Mar/2025:00:20:00 +0000] b",
