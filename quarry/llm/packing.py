@@ -147,7 +147,7 @@ def pack_documents(docs: DataFrame, window: int = WINDOW, end_id: int = END_ID,
 
         for batch in slices(batches):
             for doc, ids in zip(batch.column("doc_id").to_pylist(),
-                                coder.encode_all(batch.column("text").to_pylist())):
+                                coder.encode_all(batch.column("text"))):
                 for held in packer.add((doc, 0, ids + end, len(ids) // 4 + 1)):
                     store(held)
             if rows:

@@ -102,7 +102,7 @@ def token_matrix(docs: DataFrame, row: int = ROW, end_id: int = END_ID,
         coder, number, pieces, held = encoder(path), first_number(), [], 0
         for batch in slices(batches):
             for doc, coded in zip(batch.column("doc_id").to_pylist(),
-                                  coder.encode_all(batch.column("text").to_pylist())):
+                                  coder.encode_all(batch.column("text"))):
                 ids = np.append(np.frombuffer(coded, "<u4"), np.uint32(end_id))
                 pieces += [(doc, at, ids[at:at + row]) for at in range(0, len(ids), row)]
                 held += len(ids)

@@ -12,10 +12,15 @@ import gc
 import json
 import os
 import re
+from collections.abc import Collection
 from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from quarry.llm.batches import text_bytes
 
 REMEMBERED_WORDS = 350_000
 
@@ -50,7 +55,7 @@ class _Memory:
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def of(self, words: set[str]) -> dict[str, bytes]:
+    def of(self, words: Collection[str]) -> dict[str, bytes]:
         new = [w for w in words if w not in self._recent]
         if len(self._recent) + len(new) > REMEMBERED_WORDS:
             self._older, self._recent = self._recent, {}
@@ -66,11 +71,21 @@ class _Memory:
         return self._recent
 
 
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def _in_lists(ids: pa.Array, places: pa.Array, lists: pa.Array) -> pa.Array:
+    """Ids of whole lists, given the ids of distinct members and each member's place among them."""
+    joined, starts = text_bytes(ids.take(places))
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), [
+        None, pa.py_buffer(starts[lists.offsets.to_numpy()]), pa.py_buffer(joined)])
+
+
 class TextEncoder:
     """Ids of texts as little-endian unsigned 32-bit bytes; a null text has none."""
 
     def __init__(self, path: str):
-        import regex
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
@@ -79,36 +94,41 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._specials = [t["content"] for t in described["added_tokens"]]
-        self._words, self._pieces = _Memory(self._encode_words), _Memory(self._encode_pieces)
+        self._pieces = _Memory(self._encode_pieces)
+        self._words = _Memory(lambda words: self._encode_words(pc.utf8_lower(pa.array(words, pa.string()))).to_pylist())
         patterns = [p["pattern"]["Regex"]
                     for p in (described["pre_tokenizer"] or {}).get("pretokenizers", [])
                     if p["type"] == "Split" and p["invert"] and "Regex" in p["pattern"]]
-        self._piece = regex.compile(patterns[0]) if len(patterns) == 1 else None
-        self._by_piece = self._piece is not None and all(
-            self._whole(p) == b"".join(self._encode_words(p.split())) for p in _PROBES)
+        self._piece = patterns[0] if len(patterns) == 1 else None
+        # How the vocabulary writes each usual character.
+        usual = [c for c in map(chr, range(256)) if not c.isspace() and not _UNUSUAL.match(c)]
+        self._written = {ord(c): "".join(p for p, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(c))
+                         for c in usual} if self._piece else {}
+        try:
+            self._by_piece = self._piece is not None and all(
+                self._whole(p) == b"".join(self._words.of(p.split())[w] for w in p.split()) for p in _PROBES)
+        except pa.ArrowInvalid:  # a pattern that Arrow cannot read
+            self._by_piece = False
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        # One call over joined pieces is cheaper than a call for each.
-        out = []
-        for start in range(0, len(pieces), 20_000):
-            part = pieces[start:start + 20_000]
-            coded = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(coded.ids, "<u4").tobytes()
-            # The tokenizer splits the joined text into the same pieces and numbers them.
-            cuts = (4 * np.searchsorted(np.array(coded.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
-            out += [ids[lo:hi] for lo, hi in zip(cuts, cuts[1:])]
-        return out
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        # A word of letters only is one piece; all others are split.
-        lowered = " ".join(words).lower().split(" ")
-        split = {w: self._piece.findall(w) for w in set(lowered) if not w.isalpha()}
-        ids = self._pieces.of({w for w in lowered if w not in split}.union(*split.values()))
-        joined = {w: b"".join([ids[p] for p in pieces]) for w, pieces in split.items()}
-        return [joined[w] if w in joined else ids[w] for w in lowered]
+        # The model alone numbers a piece; normal forms and white space are settled before.
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for piece in " ".join(pieces).translate(self._written).split(" "):
+            ids += [token.id for token in tokenize(piece)]
+            ends.append(4 * len(ids))
+        coded = np.array(ids, "<u4").tobytes()
+        return [coded[lo:hi] for lo, hi in zip(ends, ends[1:])]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of lower-case words, from those of the distinct pieces in them."""
+        pieces = pc.split_pattern(pc.replace_substring_regex(words, self._piece, r"\0 "), " ")
+        numbered = pieces.flatten().dictionary_encode()
+        distinct = _strings(numbered.dictionary)
+        ids = self._pieces.of(distinct)
+        return _in_lists(pa.array([ids[p] for p in distinct], pa.large_binary()), numbered.indices, pieces)
 
     def splits(self, text: str) -> bool:
         """Whether the text's ids are the ids of its words in a row."""
@@ -139,12 +159,14 @@ class TextEncoder:
         return self._words.of(set().union(*texts))
 
     @_no_cycle_search()
-    def encode_all(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of every text."""
-        plain = [t.split() if t and self.splits(t) else None for t in texts]
-        ids_of = self.by_word([p for p in plain if p]).__getitem__
-        return [b"".join(map(ids_of, words)) if words is not None else self._whole(text or "")
-                for text, words in zip(texts, plain)]
+    def encode_all(self, column: pa.Array) -> list[bytes]:
+        """Ids of every text of a column."""
+        texts = column.to_pylist()
+        plain = [bool(t) and self.splits(t) for t in texts]
+        words = pc.ascii_split_whitespace(pc.utf8_lower(column.filter(pa.array(plain, pa.bool_()))))
+        numbered = words.flatten().dictionary_encode()
+        coded = iter(_in_lists(self._encode_words(numbered.dictionary), numbered.indices, words).to_pylist())
+        return [next(coded) if by_word else self._whole(text or "") for text, by_word in zip(texts, plain)]
 
 
 @lru_cache(maxsize=2)
