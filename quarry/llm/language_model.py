@@ -10,12 +10,12 @@ its own texts and sends the rows of weights that it changed, which are averaged
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +29,15 @@ HIDDEN = 16
 AROUND = (-2, -1, 1, 2)
 ROUNDS = 2
 BATCH = 3072
+# Text whose words are counted together before Spark adds up the counts.
+COUNTED_BYTES = 8 << 20
 # The word number of all places outside a document.
 OUTSIDE = 0
 
 
-def words_of(text: str | None) -> list[str]:
-    return (text or "").lower().split()
+def words_in(texts: pa.Array) -> pa.Array:
+    """Lower-case words of each text, split at white space; null if there are none."""
+    return pc.utf8_split_whitespace(pa.array([(t or "").lower().strip() or None for t in texts.to_pylist()], pa.string()))
 
 
 class WordNumbers(dict):
@@ -60,41 +63,15 @@ class Vocabulary:
     classes: np.ndarray
     log_share: np.ndarray
 
-    def read(self, texts: list[str | None], hashed: list[list[str]] | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of texts in a row, with room around each, and each text's first word.
-        Each text's words with hashed numbers are added to ``hashed``."""
-        pad = [np.full(2, OUTSIDE, np.int32)]
-        parts, starts, at = pad[:], [], 2
-        for text in texts:
-            words = words_of(text)
-            numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words))
-            if hashed is not None:
-                hashed.append([words[i] for i in np.flatnonzero(numbers >= self.numbers.first_hashed).tolist()])
-            parts += [numbers, *pad]
-            starts.append(at)
-            at += len(words) + 2
-        return np.concatenate(parts), np.array(starts, np.int64)
-
 
 def build_vocabulary(docs: DataFrame, size: int = VOCABULARY) -> tuple[Vocabulary, DataFrame]:
     """Count the words of all documents and number the ``size`` most frequent. The others
     share hashed numbers and classes, of which a larger corpus has more; their own counts
     are returned as a table of word and n."""
     def count(batches):
-        seen: Counter[str] = Counter()
-
-        def flush():
-            out = pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())],
-                                             ["word", "n"])
-            seen.clear()
-            return out
-
-        for batch in slices(batches):
-            for text in batch.column("text").to_pylist():
-                seen.update(words_of(text))
-            if len(seen) > 300_000:
-                yield flush()
-        yield flush()
+        for batch in slices(batches, limit=COUNTED_BYTES):
+            counts = words_in(batch.column("text")).flatten().value_counts()
+            yield pa.RecordBatch.from_arrays(counts.flatten(), ["word", "n"])
 
     spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "word_counts")
     (docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -155,8 +132,9 @@ class WindowNetwork:
         rows, place = np.unique(near, return_inverse=True)
         place = place.reshape(near.shape)
         slope = np.stack([sum(np.bincount(where, column, len(rows)) for where in place) for column in back], 1)
-        self._squares[0][rows] += slope ** 2
-        self.vectors[rows] -= rate * slope / np.sqrt(self._squares[0][rows])
+        squares = (self._squares[0].take(rows, 0) + slope ** 2).astype(np.float32)
+        self._squares[0][rows] = squares
+        self.vectors[rows] = self.vectors.take(rows, 0) - rate * slope / np.sqrt(squares)
         for weights, slope, squares in zip((self.out, self.bias), ((wrong @ hidden).T, wrong.sum(1)[None]),
                                            self._squares[1:]):
             squares += slope ** 2
@@ -169,24 +147,28 @@ def _number_words(docs: DataFrame, known: Vocabulary) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def number(batches):
-        row = first_number()
+        known, row = shared.value, first_number()
         for batch in slices(batches):
-            hashed: list[list[str]] = []
-            text, starts = shared.value.read(batch.column("text").to_pylist(), hashed)
-            ends = np.append(starts[1:], len(text)) - 2
-            rows = np.arange(row, row + len(starts))
+            words = words_in(batch.column("text"))
+            places, ends = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+            # Each distinct word is numbered once.
+            distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+            numbers = np.fromiter(map(known.numbers.__getitem__, distinct), np.int32, len(distinct))[places.indices]
+            shares = numbers >= known.numbers.first_hashed
+            hashed = places.dictionary.take(places.indices.filter(pa.array(shares)))
+            hashed_ends = np.append(0, np.cumsum(shares))[ends].astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(rows), batch.column("doc_id"),
-                 pa.array([text[lo:hi].tobytes() for lo, hi in zip(starts.tolist(), ends.tolist())], pa.binary()),
-                 pa.array(hashed, pa.list_(pa.string()))], ["row", "doc_id", "numbers", "hashed"])
-            row += len(starts)
+                [pa.array(np.arange(row, row + len(words))), batch.column("doc_id"),
+                 pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(4 * ends), pa.py_buffer(numbers)]),
+                 pa.ListArray.from_arrays(pa.array(hashed_ends), hashed)], ["row", "doc_id", "numbers", "hashed"])
+            row += len(words)
 
     return stored(docs.mapInArrow(number, "row long, doc_id long, numbers binary, hashed array<string>"),
                   new_run_dir(docs.sparkSession, "word_numbers"))
 
 
 def _in_a_row(numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The stored texts of a batch as ``Vocabulary.read`` returns them."""
+    """Word numbers of a batch's stored texts in a row, with room around each, and each text's first word."""
     gap = np.full(2, OUTSIDE, np.int32).tobytes()
     texts = numbers.to_pylist()
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // 4 + 2
