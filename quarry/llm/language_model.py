@@ -29,7 +29,7 @@ HIDDEN = 16
 AROUND = (-2, -1, 1, 2)
 ROUNDS = 2
 BATCH = 3072
-# Text whose words are counted together before Spark adds up the counts.
+# Text whose words are counted together before Spark adds up the counts, or numbered together.
 COUNTED_BYTES = 8 << 20
 # The word number of all places outside a document.
 OUTSIDE = 0
@@ -98,20 +98,21 @@ class WindowNetwork:
 
     def __init__(self, known: Vocabulary, weights: np.ndarray | None = None):
         self.words, classes = len(known.classes), int(known.classes.max()) + 1
-        self._shapes = [(len(AROUND) * self.words, HIDDEN), (HIDDEN, classes), (1, classes)]
+        # A table of word vectors for each neighbour's position, then the classes' vectors and bias.
+        self._shapes = [(len(AROUND), self.words, HIDDEN), (HIDDEN, classes), (1, classes)]
+        cuts = np.cumsum([0] + [math.prod(s) for s in self._shapes])
         if weights is None:
-            draw = np.random.default_rng(7)
-            weights = np.concatenate([draw.normal(0, 0.1, a * b) for a, b in self._shapes[:2]] + [np.zeros(classes)])
+            weights = np.append(np.random.default_rng(7).normal(0, 0.1, cuts[2]), np.zeros(classes))
         self.weights = weights.astype(np.float32)
-        cuts = np.cumsum([0] + [a * b for a, b in self._shapes])
         self.vectors, self.out, self.bias = (self.weights[lo:hi].reshape(s) for lo, hi, s in
                                              zip(cuts, cuts[1:], self._shapes))
         self._squares = [np.full(s, 1e-6, np.float32) for s in self._shapes]
+        self._place = np.zeros(self.words, np.int64)
 
     def _forward(self, text: np.ndarray, at: np.ndarray):
         # Logits have a row for each class and a column for each target.
-        near = np.stack([text[at + shift] + k * self.words for k, shift in enumerate(AROUND)])
-        hidden = np.tanh(sum(self.vectors.take(rows, 0) for rows in near))
+        near = [text[at + shift] for shift in AROUND]
+        hidden = np.tanh(sum(table.take(words, 0) for table, words in zip(self.vectors, near)))
         logits = self.out.T @ hidden.T
         logits += self.bias.T
         logits -= logits.max(0)
@@ -127,44 +128,83 @@ class WindowNetwork:
         wrong = np.exp(logits, out=logits)
         wrong *= 1 / (wrong.sum(0) * np.float32(len(at)))
         wrong[classes, np.arange(len(at))] -= np.float32(1 / len(at))
-        back = (self.out @ wrong) * (1 - hidden.T ** 2)
-        # Only the vectors of words that are near a target change.
-        rows, place = np.unique(near, return_inverse=True)
-        place = place.reshape(near.shape)
-        slope = np.stack([sum(np.bincount(where, column, len(rows)) for where in place) for column in back], 1)
-        squares = (self._squares[0].take(rows, 0) + slope ** 2).astype(np.float32)
-        self._squares[0][rows] = squares
-        self.vectors[rows] = self.vectors.take(rows, 0) - rate * slope / np.sqrt(squares)
+        back = ((self.out @ wrong) * (1 - hidden.T ** 2)).astype(float)
+        for table, squares, words in zip(self.vectors, self._squares[0], near):
+            # Only the vectors of words that are near a target change.
+            rows, place = self._distinct(words)
+            slope = np.empty((len(rows), HIDDEN))
+            for k, column in enumerate(back):
+                slope[:, k] = np.bincount(place, column)
+            grown = (squares.take(rows, 0) + slope ** 2).astype(np.float32)
+            squares[rows] = grown
+            table[rows] = table.take(rows, 0) - rate * slope / np.sqrt(grown)
         for weights, slope, squares in zip((self.out, self.bias), ((wrong @ hidden).T, wrong.sum(1)[None]),
                                            self._squares[1:]):
             squares += slope ** 2
             weights -= rate * slope / np.sqrt(squares)
 
+    def _distinct(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct word numbers in order and each word's place among them, without sorting."""
+        found = np.zeros(self.words, bool)
+        found[words] = True
+        rows = np.flatnonzero(found)
+        self._place[rows] = np.arange(len(rows))
+        return rows, self._place.take(words)
+
+
+def _packed(numbers: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """32-bit numbers as one binary value for each document."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
+        None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(numbers.astype(np.int32))])
+
 
 def _number_words(docs: DataFrame, known: Vocabulary) -> DataFrame:
     """Store each document's word numbers, so that its text is split only once more. ``row`` tells
-    repeated rows apart; ``hashed`` holds the words with shared numbers."""
+    repeated rows apart. Documents numbered together have the same ``part``, and the first of them
+    lists their words with shared numbers, each once, in ``words``; ``hashed`` has places in that list."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def number(batches):
         known, row = shared.value, first_number()
-        for batch in slices(batches):
+        for batch in slices(batches, limit=COUNTED_BYTES):
             words = words_in(batch.column("text"))
             places, ends = words.flatten().dictionary_encode(), words.offsets.to_numpy()
             # Each distinct word is numbered once.
             distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
-            numbers = np.fromiter(map(known.numbers.__getitem__, distinct), np.int32, len(distinct))[places.indices]
-            shares = numbers >= known.numbers.first_hashed
-            hashed = places.dictionary.take(places.indices.filter(pa.array(shares)))
-            hashed_ends = np.append(0, np.cumsum(shares))[ends].astype(np.int32)
+            numbers = np.fromiter(map(known.numbers.__getitem__, distinct), np.int32, len(distinct))
+            shares, places_of = numbers >= known.numbers.first_hashed, places.indices.to_numpy()
+            listed = places.dictionary.filter(pa.array(shares))
+            hashed = shares[places_of]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(words))), batch.column("doc_id"),
-                 pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(4 * ends), pa.py_buffer(numbers)]),
-                 pa.ListArray.from_arrays(pa.array(hashed_ends), hashed)], ["row", "doc_id", "numbers", "hashed"])
+                [pa.array(np.full(len(words), row)), pa.array(np.arange(row, row + len(words))),
+                 batch.column("doc_id"),
+                 _packed(numbers[places_of], ends),
+                 _packed((np.cumsum(shares) - 1)[places_of[hashed]], np.append(0, np.cumsum(hashed))[ends]),
+                 pa.ListArray.from_arrays(pa.array([0] + [len(listed)] * len(words), pa.int32()), listed)],
+                ["part", "row", "doc_id", "numbers", "hashed", "words"])
             row += len(words)
 
-    return stored(docs.mapInArrow(number, "row long, doc_id long, numbers binary, hashed array<string>"),
-                  new_run_dir(docs.sparkSession, "word_numbers"))
+    return stored(docs.mapInArrow(number, "part long, row long, doc_id long, numbers binary, hashed binary, "
+                                          "words array<string>"), new_run_dir(docs.sparkSession, "word_numbers"))
+
+
+def _own_counts(numbered: DataFrame, counts: DataFrame) -> DataFrame:
+    """Sum of the logarithms of the own counts of each row's words with shared numbers. A word is
+    looked up once for all documents that were numbered together."""
+    def add(docs: pa.Table, words: pa.Table) -> pa.Table:
+        texts = docs.column("hashed").to_pylist()
+        places = np.frombuffer(b"".join(texts), np.int32)
+        # Words that occur once have a logarithm of 0 and are not looked up.
+        logs = np.zeros(1 + places.max(initial=0))
+        logs[words.column("place").to_numpy()] = words.column("log").to_numpy()
+        of_text = np.repeat(np.arange(len(texts)), [len(t) // 4 for t in texts])
+        own = np.bincount(of_text, logs[places], len(texts)).astype(float)
+        return pa.table({"row": docs.column("row"), "own": own})
+
+    words = (numbered.select("part", F.posexplode("words").alias("place", "word")).join(counts.where("n > 1"), "word")
+             .select(F.col("part").alias("words_part"), "place", F.log("n").alias("log")))
+    return (numbered.select("part", "row", "hashed").groupBy("part").cogroup(words.groupBy("words_part"))
+            .applyInArrow(add, "row long, own double"))
 
 
 def _in_a_row(numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -244,11 +284,8 @@ def score_documents(docs: DataFrame, vocabulary: int = VOCABULARY) -> DataFrame:
 
     scored = numbered.select("row", "doc_id", "numbers").mapInArrow(
         score, "row long, doc_id long, n_words long, total double")
-    # Words that occur once have a logarithm of 0.
-    own = (numbered.select("row", F.explode("hashed").alias("word")).join(counts.where("n > 1"), "word")
-           .groupBy("row").agg(F.sum(F.log("n")).alias("own")))
-    total = F.col("total") + F.coalesce("own", F.lit(0.0))
-    return scored.join(own, "row", "left").select(
+    total = F.col("total") + F.col("own")
+    return scored.join(_own_counts(numbered, counts), "row").select(
         "doc_id", "n_words", total.alias("log_likelihood"),
         F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
