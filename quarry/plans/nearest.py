nearest_free_station: try each station's closest stations before searching in space

Symptom: the job shuffled about twenty times the size of its input tables, most of it copies of full stations sent to the 27 cubes around them in every time window.
Evidence: over 0.02 GB it wrote and read 422 MB of shuffle data and took 5358 CPU seconds a GB; the copies alone were 146 MB, and free stations were shuffled again in every round of the search.
Fix: which stations are closest to each other does not depend on the window, so it is found once. A full station looks up its eight closest first, and only those without a free one among them search through cubes as before. Coordinates are no longer joined to every reading, and the latest reading of a window is found by a smaller number.
Effect: at 1 GB of input CPU 1377 -> 547 s, shuffle 7.18 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.78 GB, longest task 63 -> 11 s, peak JVM execution memory of a task 386 -> 537 MB; at 6 GB of input CPU 15162 -> 2384 s, shuffle 46.17 -> 14.33 GB, spill 83.96 -> 0.41 GB, read 7.45 -> 5.30 GB, longest task 337 -> 341 s, peak JVM execution memory of a task 3053 -> 2852 MB; with hot keys, at 1 GB of input CPU 1226 -> 513 s, shuffle 5.84 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 0.71 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 487 -> 470 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from quarry.operators.relational import best_per_key
 from quarry.plans.stations import is_full, usable_readings
@@ -12,6 +13,7 @@ from quarry.sources.tables import read_table, stored
 
 EARTH_RADIUS = 6_371_000
 WINDOW_SECONDS = 300
+CLOSEST = 8
 
 
 def _cube(edge: int) -> list[Column]:
@@ -29,24 +31,46 @@ def _metres() -> Column:
     return F.round(2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(a, F.lit(1.0))))).cast("long")
 
 
+def _met(left: DataFrame, offered: DataFrame, reach: int, shared: list[str]) -> DataFrame:
+    """Each station of ``left`` with the offered stations in its own cube and the 26 around it, which
+    hold all within ``reach`` metres, and their distance. Both have the same ``shared`` values."""
+    x, y, z = _cube(reach)
+    near = F.array(*[F.struct((x + i).alias("x"), (y + j).alias("y"), (z + k).alias("z"))
+                     for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
+    cube = F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
+    there = offered.select(*shared, cube.alias("cube"), F.col("station_id").alias("to_id"),
+                           F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"))
+    return left.withColumn("cube", F.explode(near)).join(there, [*shared, "cube"]).withColumn("distance_m", _metres())
+
+
+def closest_stations(positions: DataFrame, reach: int, most: int = CLOSEST) -> DataFrame:
+    """(station_id, to_id, distance_m) of the ``most`` nearest other stations less than ``reach`` metres away."""
+    met = _met(positions, positions, reach, []).where((F.col("station_id") != F.col("to_id")) & (F.col("distance_m") < reach))
+    rank = F.row_number().over(Window.partitionBy("station_id").orderBy("distance_m", "to_id"))
+    return met.withColumn("rank", rank).where(F.col("rank") <= most).select("station_id", "to_id", "distance_m")
+
+
 def station_states(status: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Per window and station, the free slots of its latest reading; the fewest of several."""
     width = window_seconds * 1_000_000
     start = F.timestamp_micros((F.floor(F.unix_micros("ts") / width) * width).cast("long"))
+    # The time left in the window is a small number, which shuffles in fewer bytes than the time itself.
     readings = usable_readings(status).select(
-        start.alias("window_start"), "station_id", "free_slots", F.unix_micros("ts").alias("at"))
-    return best_per_key(readings, ["window_start", "station_id"], [-F.col("at"), F.col("free_slots")], ["free_slots"])
+        start.alias("window_start"), "station_id", "free_slots", (width - F.pmod(F.unix_micros("ts"), F.lit(width))).alias("left"))
+    return best_per_key(readings, ["window_start", "station_id"], [F.col("left"), F.col("free_slots")], ["free_slots"])
 
 
 def nearest_free_station(status: DataFrame, stations: DataFrame, window_seconds: int = WINDOW_SECONDS,
                          first_reach: int = 500) -> DataFrame:
     """For every full station and time window, the nearest station with a free slot then.
 
-    Space is cut into cubes. A full station meets only the free stations of its window in its
-    own cube and the 26 around it, which hold all within the length of an edge. If the nearest
-    of these is closer than that, no other can be; the rest search on with edges four times as
-    long, until an edge spans the Earth. Cubes have no seams at the poles or the date line. A
-    dense town thus never compares all its stations, and only remote ones look far.
+    Which stations are closest to each other is the same in all windows and found once. Nearly
+    every full station has a free one among its closest, so only these are looked up first. The
+    rest search in space, cut into cubes: they meet only the free stations of their window in
+    their own cube and the 26 around it, which hold all within the length of an edge. If the
+    nearest of these is closer than that, no other can be; the others search on with edges four
+    times as long, until an edge spans the Earth. Cubes have no seams at the poles or the date
+    line. A dense town thus never compares all its stations, and only remote ones look far.
 
     Returns window_start, station_id, nearest_id and distance_m in whole metres, ties to the
     smaller id; both are null if no station had a free slot. Stations without both coordinates
@@ -54,39 +78,40 @@ def nearest_free_station(status: DataFrame, stations: DataFrame, window_seconds:
     """
     placed = (stations.where("latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)")
               .select(F.col("id").alias("station_id"), "latitude", "longitude"))
-    folder = new_run_dir(status.sparkSession, "nearest_free_station")
-    states = stored(station_states(status, window_seconds).join(placed, "station_id"), f"{folder}/states")
-    full = states.where(is_full()).select("window_start", "station_id", "latitude", "longitude")
-    free = states.where("free_slots > 0").select(
-        "window_start", F.col("station_id").alias("to_id"), "latitude", "longitude")
+    folder, keys = new_run_dir(status.sparkSession, "nearest_free_station"), ["window_start", "station_id"]
+    states = stored(station_states(status, window_seconds), f"{folder}/states")
+    positions = stored(placed.join(states.select("station_id").distinct(), "station_id", "left_semi"), f"{folder}/positions")
+    full = states.where(is_full()).select(*keys).join(positions, "station_id")
+    free = states.where("free_slots > 0").select(*keys)
+
+    def nearest(met: DataFrame) -> DataFrame:
+        return best_per_key(met, keys, [F.col("distance_m"), F.col("to_id")], ["distance_m", "to_id"])
+
+    closest = stored(closest_stations(positions, 4 * first_reach), f"{folder}/closest")
+    tried = (states.where(is_full()).select(*keys).join(closest, "station_id")
+             .join(free.withColumnRenamed("station_id", "to_id"), ["window_start", "to_id"]))
+    answers = [stored(nearest(tried), f"{folder}/among-closest")]
+    left = stored(full.join(answers[0], keys, "left_anti"), f"{folder}/beyond-closest")
 
     # Windows without any free station have no answer, however far one looks.
-    left = full.join(free.select("window_start").distinct(), "window_start", "left_semi")
-    answers, reach = [], first_reach
-    while True:
+    free = stored(free.join(left.select("window_start").distinct(), "window_start", "left_semi")
+                  .join(positions, "station_id"), f"{folder}/free")
+    left = left.join(free.select("window_start").distinct(), "window_start", "left_semi")
+    reach = first_reach
+    while not left.isEmpty():
         last = reach > 2 * EARTH_RADIUS
-        x, y, z = _cube(reach)
-        near = F.array(*[F.struct((x + i).alias("x"), (y + j).alias("y"), (z + k).alias("z"))
-                         for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)])
-        cube = F.struct(x.alias("x"), y.alias("y"), z.alias("z"))
-        offered = free.select("window_start", cube.alias("cube"), "to_id", F.col("latitude").alias("to_latitude"),
-                              F.col("longitude").alias("to_longitude"))
-        met = (left.withColumn("cube", F.explode(near)).join(offered, ["window_start", "cube"])
-               .withColumn("distance_m", _metres()))
-        best = best_per_key(met, ["window_start", "station_id"], [F.col("distance_m"), F.col("to_id")], ["distance_m", "to_id"])
+        best = nearest(_met(left, free, reach, ["window_start"]))
         sure = stored(best if last else best.where(F.col("distance_m") < reach), f"{folder}/within-{reach}")
         answers.append(sure)
         if last:
             break
-        left = stored(left.join(sure, ["window_start", "station_id"], "left_anti"), f"{folder}/beyond-{reach}")
-        if left.isEmpty():
-            break
+        left = stored(left.join(sure, keys, "left_anti"), f"{folder}/beyond-{reach}")
         reach *= 4
     found = answers[0]
     for more in answers[1:]:
         found = found.unionByName(more)
-    return (full.join(found, ["window_start", "station_id"], "left")
-            .select("window_start", "station_id", F.col("to_id").alias("nearest_id"), "distance_m"))
+    return (full.join(found, keys, "left")
+            .select(*keys, F.col("to_id").alias("nearest_id"), "distance_m"))
 
 
 def nearest_free_station_from_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,6 +44,32 @@ def test_poles_date_line_and_lonely_stations(spark):
     assert (start, 1, 2, 22) in got and (start, 3, 4, 22) in got and (start, 7, 8, 0) in got
 
 
+def test_closest_stations_are_found_once_and_tried_first(spark, monkeypatch):
+    draw = random.Random(6)
+    at = {k: (45 + draw.gauss(0, .01), 7 + draw.gauss(0, .01)) for k in range(40)}
+    positions = spark.createDataFrame([(k, *p) for k, p in at.items()], "station_id long, latitude double, longitude double")
+    want = [(k, to, m) for k in at for m, to in sorted((metres(at[k], at[o]), o) for o in at if o != k)[:3] if m < 900]
+    assert bag(nearest.closest_stations(positions, 900, most=3)) == sorted(want, key=repr)
+
+    searches = []
+    met = nearest._met
+    monkeypatch.setattr(nearest, "_met", lambda *a: searches.append(a[-1]) or met(*a))
+    status = [(k, utc(2025, 3, 3, 8, 5 * w), 1, int((k + w) % 5 > 0)) for k in at for w in range(6)]
+    register = [(k, lon, lat, "x", None) for k, (lat, lon) in at.items() if min(metres((lat, lon), at[o]) for o in at if o != k) < 900]
+    assert nearest.nearest_free_station(frame(spark, "station_status", status), frame(spark, "stations", register)).count() > 40
+    assert searches == [[]]      # no search through the stations of each window
+
+
+def test_stations_listed_twice_and_rows_without_id_or_time(spark):
+    at = utc(2025, 3, 3, 8, 0)
+    # Station 1 is listed at two places; 2 is nearer to the first of them, 3 to the second.
+    register = [(1, 7.0, 45.0, "x", None), (1, 7.1, 45.0, "y", None), (2, 7.001, 45.0, "x", None), (3, 7.1002, 45.0, "x", None),
+                (3, 7.1002, 45.0, "x", None), (None, 7.0, 45.0, "x", None), (4, float("nan"), 45.0, "x", None)]
+    status = [(1, at, 1, 0), (1, at, 1, 0), (2, at, 1, 3), (3, at, 1, 3), (None, at, 1, 0), (None, at, 1, 2), (1, None, 1, 0), (2, None, 1, 4), (4, at, 1, 0)]
+    got = bag(nearest.nearest_free_station(frame(spark, "station_status", status), frame(spark, "stations", register)))
+    assert got == sorted([(at, 1, 3, 16)] * 2 + [(None, 1, None, None)] * 2, key=repr)
+
+
 def assert_within_error(rows, prices, error=quantiles.ERROR):
     last = {}
     for stock, day, quantile, n, price in rows:
