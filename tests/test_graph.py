@@ -19,6 +19,19 @@ def test_no_edges(spark):
     assert bag(connected_components(spark.createDataFrame([], "a long, b long"), [], "a", "b")) == []
 
 
+def test_edges_are_computed_once(spark):
+    rows = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    edges = spark.createDataFrame([(1, 2), (2, 3), (4, 4), (None, 5), (6, None)], "a long, b long").mapInArrow(count, "a long, b long")
+    assert bag(connected_components(edges, [], "a", "b")) == [(1, 1), (2, 1), (3, 1)]
+    assert rows.value == 5
+
+
 def _labels(edges):
     """Smallest member of each vertex's component, by union-find."""
     parent = {v: v for e in edges for v in e}
